@@ -68,14 +68,14 @@ def _drop_touching(cur: DataFrame, accepted: DataFrame) -> DataFrame:
             .join(accepted.select("remote_id"), "remote_id", "left_anti"))
 
 
-def _walk_schema(order: list[tuple[str, Column]]) -> T.StructType:
-    return T.StructType([T.StructField("local_id", T.LongType()),
-                         T.StructField("remote_id", T.LongType())])
+_WALK_SCHEMA = T.StructType([T.StructField("local_id", T.LongType()),
+                             T.StructField("remote_id", T.LongType())])
 
 
-def _sequential_walk(names: list[str]):
+def _sequential_walk(sort_columns: list[str]):
+    """The plain walk over one component's candidates (used only for leftovers)."""
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(names, kind="mergesort")
+        pdf = pdf.sort_values(sort_columns, kind="mergesort")
         used_l, used_r, out_l, out_r = set(), set(), [], []
         for lid, rid in zip(pdf["local_id"].tolist(), pdf["remote_id"].tolist()):
             if lid not in used_l and rid not in used_r:
@@ -90,21 +90,22 @@ def _sequential_walk(names: list[str]):
 
 def _finish_by_components(rest: DataFrame, order: list[tuple[str, Column]],
                           store: StepStore) -> DataFrame:
-    """Sequential walk per connected component of the leftover candidates."""
+    """Finish leftover candidates with the sequential walk, one connected component per group.
+
+    No candidate links two components, so the walk restricted to a component
+    accepts exactly what the full walk accepts there.
+    """
     lnode = F.concat(F.lit("l"), F.col("local_id").cast("string"))
     rnode = F.concat(F.lit("r"), F.col("remote_id").cast("string"))
     edges = rest.select(lnode.alias("a"), rnode.alias("b"))
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
+    nodes = edges.select(F.col("a").alias("node"))
     comps = connected_components(nodes, edges, StepStore(store.spark, f"{store.root}/components"))
-    names = [n for n, _ in order]
-    flat = rest.select("local_id", "remote_id", *[F.col(f"k.{n}").alias(f"_o_{n}") for n in names
-                                                   if n not in ("local_id", "remote_id")], "k")
-    flat = flat.join(comps.withColumnRenamed("node", "_n").withColumnRenamed("component", "_c"),
-                     lnode == F.col("_n")).drop("_n")
-    sort_names = [f"_o_{n}" if n not in ("local_id", "remote_id") else n for n in names]
-    walked = (flat.select("_c", "local_id", "remote_id", *[c for c in sort_names
-                                                         if c not in ("local_id", "remote_id")])
-              .groupBy("_c").applyInPandas(_sequential_walk(sort_names), _walk_schema(order)))
+    sort_columns = [f"_o{i}" for i in range(len(order))]
+    flat = rest.select("local_id", "remote_id",
+                       *[F.col(f"k.{name}").alias(c) for (name, _), c in zip(order, sort_columns)],
+                       lnode.alias("node"))
+    grouped = flat.join(comps, "node").drop("node")
+    walked = grouped.groupBy("component").applyInPandas(_sequential_walk(sort_columns), _WALK_SCHEMA)
     return walked.join(rest.select("local_id", "remote_id", "k"), ["local_id", "remote_id"])
 
 
@@ -162,7 +163,7 @@ def pair_greedy(candidates: DataFrame, prior: DataFrame, store: StepStore,
     pairs = greedy_pairs(open_, candidate_order(exact_first=True, by_distance=True), store,
                          max_rounds)
     return pairs.select("account_id", "local_id", "remote_id", "time_diff",
-                        (F.col("time_diff") == 0).alias("exact"))
+                        (F.col("time_diff") == 0).alias("exact"), "round")
 
 
 def open_candidates(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -185,15 +186,19 @@ def rank_within(df: DataFrame, part: list[str], order: list[Column], name: str =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(p) for p in part] + order
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())).checkpoint(eager=True)
-    runs = ranged.groupBy(*part, "_pid").agg(F.min("_pos").alias("_first"),
-                                             F.count("*").alias("_n"))
-    before = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ranged.join(runs, [*part, "_pid"])
-            .withColumn(name, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset")).cast("bigint"))
-            .drop("_pid", "_pos", "_first", "_n", "_offset"))
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__pos", F.monotonically_increasing_id())).checkpoint(eager=True)
+    runs = ranged.groupBy(*part, "__pid").agg(F.min("__pos").alias("__first"),
+                                             F.count("*").alias("__n"))
+    before = Window.partitionBy(*part).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    runs = runs.select(*[F.col(c).alias(f"__g_{c}") for c in part], F.col("__pid").alias("__g_pid"),
+                       "__first", "__n", "__offset")
+    cond = [ranged["__pid"] == runs["__g_pid"]] + [ranged[c].eqNullSafe(runs[f"__g_{c}"]) for c in part]
+    return (ranged.join(runs, cond)
+            .drop(*[f"__g_{c}" for c in part], "__g_pid")
+            .withColumn(name, (F.col("__pos") - F.col("__first") + 1 + F.col("__offset")).cast("bigint"))
+            .drop("__pid", "__pos", "__first", "__n", "__offset"))
 
 
 def rank_candidates(open_: DataFrame) -> DataFrame:

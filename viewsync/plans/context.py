@@ -38,13 +38,15 @@ class Pass:
 
     @cached_property
     def remote_movies(self) -> DataFrame:
+        existing = self.tables.overrides.get("remote_movies")
         return self.store.get_or_put("remote_movies", lambda: remote.land_movies(
-            self.tables.movie_history, self.decoded.plays, self.config.run_ts))
+            self.tables.movie_history, self.decoded.plays, self.config.run_ts, existing))
 
     @cached_property
     def remote_episodes(self) -> DataFrame:
+        existing = self.tables.overrides.get("remote_episodes")
         return self.store.get_or_put("remote_episodes", lambda: remote.land_episodes(
-            self.tables.episode_history, self.decoded.plays, self.config.run_ts))
+            self.tables.episode_history, self.decoded.plays, self.config.run_ts, existing))
 
     @cached_property
     def remote_plays(self) -> DataFrame:
@@ -104,6 +106,12 @@ class Pass:
         return (self.prior_pairs.select("account_id", "local_id", "remote_id")
                 .unionByName(self.new_pairs.select("account_id", "local_id", "remote_id")))
 
+    def open_for_summary(self) -> DataFrame:
+        """Open candidates: both ids free after the exact pass, known time difference."""
+        taken = self.prior_pairs.select("local_id", "remote_id").unionByName(
+            self.exact_pairs.select("local_id", "remote_id"))
+        return pairing.open_candidates(self.candidates, taken)
+
     # ---- backfill ----------------------------------------------------------------------
     @cached_property
     def kept_episodes(self) -> DataFrame:

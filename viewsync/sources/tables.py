@@ -17,14 +17,24 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 class Tables:
     """Lazy handles on the input tables of one data folder (``<root>/<name>.parquet``)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.overrides = dict(overrides or {})
+
+    def has(self, name: str) -> bool:
+        return name in self.overrides
+
+    def with_overrides(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by DataFrames (for example a later snapshot)."""
+        return Tables(self.spark, self.root, {**self.overrides, **frames})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.path(name), schemas.INPUTS[name])
 
     @cached_property
