@@ -14,13 +14,17 @@ from viewsync.functions import to_local_time
 from viewsync.operators.ranking import lower_median, top_k_per_group
 from viewsync.sources.local import in_scope
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as ``timestamp_ntz``."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def instant_to_utc_ntz(ts) -> Column:
     """A ``timestamp`` instant as UTC wall clock, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_ntz())
 
 
 def titled(plays: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def duplicate_local_plays(views: DataFrame, max_gap_seconds: int = 2) -> DataFra
 
     p = (views.filter(F.col("guid").isNotNull() & F.col("viewed_at").isNotNull())
          .select("id", "account_id", "guid", "viewed_at",
-                 F.floor(F.timestamp_diff("SECOND", EPOCH_NTZ, F.col("viewed_at")) / 3600)
+                 F.floor(F.timestamp_diff("SECOND", epoch_ntz(), F.col("viewed_at")) / 3600)
                  .alias("_bucket")))
     w = Window.partitionBy("account_id", "guid", "_bucket").orderBy("viewed_at", "id")
     p = p.withColumn("_prev", F.lag(F.struct("viewed_at", "id")).over(w))
