@@ -56,11 +56,17 @@ def _keyed(candidates: DataFrame, order: list[tuple[str, Column]]) -> DataFrame:
 
 
 def _mutual_best(cur: DataFrame) -> DataFrame:
-    best_local = cur.groupBy("local_id").agg(F.min("k").alias("k")).select(
-        "local_id", F.col("k.remote_id").alias("remote_id"))
+    """Candidates ranking first for both their local and their remote id.
+
+    The join is on ``local_id`` alone so the per-local minimum keeps the
+    partitioning of its aggregation; the remote side is checked after.
+    """
+    best_local = cur.groupBy("local_id").agg(F.min("k").alias("_kl")).select(
+        "local_id", F.col("_kl.remote_id").alias("_rl"))
     best_remote = cur.groupBy("remote_id").agg(F.min("k").alias("k")).select(
         F.col("k.local_id").alias("local_id"), "remote_id", "k")
-    return best_local.join(best_remote, ["local_id", "remote_id"])
+    return (best_local.join(best_remote, "local_id")
+            .filter(F.col("_rl") == F.col("remote_id")).drop("_rl"))
 
 
 def _drop_touching(cur: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -109,18 +115,35 @@ def _finish_by_components(rest: DataFrame, order: list[tuple[str, Column]],
     return walked.join(rest.select("local_id", "remote_id", "k"), ["local_id", "remote_id"])
 
 
+def _finish_per_account(rest: DataFrame, order: list[tuple[str, Column]]) -> DataFrame:
+    """Walk a bounded leftover sequentially, one account per group (ids never cross accounts)."""
+    sort_columns = [f"_o{i}" for i in range(len(order))]
+    flat = rest.select("local_id", "remote_id", F.col("k.account_id").alias("_account"),
+                       *[F.col(f"k.{name}").alias(c) for (name, _), c in zip(order, sort_columns)])
+    walked = flat.groupBy("_account").applyInPandas(_sequential_walk(sort_columns), _WALK_SCHEMA)
+    return walked.join(rest.select("local_id", "remote_id", "k"), ["local_id", "remote_id"])
+
+
 def greedy_pairs(candidates: DataFrame, order: list[tuple[str, Column]], store: StepStore,
-                 max_rounds: int = 64) -> DataFrame:
+                 max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
     """Accepted pairs of the sequential walk over ``candidates`` in ``order``.
 
     ``candidates`` needs ``account_id, local_id, remote_id, time_diff`` and the
-    columns ``order`` reads. Returns ``account_id, local_id, remote_id,
-    time_diff, round``.
+    columns ``order`` reads. Parallel rounds run while more than ``walk_below``
+    candidates remain; a leftover at most that large is walked per account, so
+    no task ever holds more than ``walk_below`` rows. Returns ``account_id,
+    local_id, remote_id, time_diff, round``.
     """
     cur = store.get_or_put("round-000-remaining", lambda: _keyed(candidates, order))
     accepted_parts = []
     for r in range(1, max_rounds + 1):
-        if cur.isEmpty():
+        left = cur.count()
+        if left == 0:
+            break
+        if left <= walk_below:
+            rest = store.get_or_put(f"round-{r:03d}-walked",
+                                    lambda c=cur: _finish_per_account(c, order))
+            accepted_parts.append(rest.withColumn("round", F.lit(r)))
             break
         acc = store.get_or_put(f"round-{r:03d}-accepted", lambda c=cur: _mutual_best(c))
         accepted_parts.append(acc.withColumn("round", F.lit(r)))
@@ -148,20 +171,20 @@ def without_prior(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def pair_exact(candidates: DataFrame, prior: DataFrame, store: StepStore,
-               max_rounds: int = 64) -> DataFrame:
+               max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
     """Pairs among candidates whose times agree to the second."""
     exact = without_prior(candidates.filter(F.col("time_diff") == 0), prior)
     pairs = greedy_pairs(exact, candidate_order(exact_first=False, by_distance=False), store,
-                         max_rounds)
+                         max_rounds, walk_below)
     return pairs.select("account_id", "local_id", "remote_id")
 
 
 def pair_greedy(candidates: DataFrame, prior: DataFrame, store: StepStore,
-                max_rounds: int = 64) -> DataFrame:
+                max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
     """Pairs of the full walk: exact times first, then nearest time within each title."""
     open_ = without_prior(candidates.filter(F.col("time_diff").isNotNull()), prior)
     pairs = greedy_pairs(open_, candidate_order(exact_first=True, by_distance=True), store,
-                         max_rounds)
+                         max_rounds, walk_below)
     return pairs.select("account_id", "local_id", "remote_id", "time_diff",
                         (F.col("time_diff") == 0).alias("exact"), "round")
 

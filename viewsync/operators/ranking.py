@@ -16,7 +16,9 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     per group: the true top ``k`` always survives the first stage, and the
     second stage sees at most ``salt_buckets * k`` rows per group.
     """
-    salt = salt_of if salt_of is not None else F.pmod(F.xxhash64(*[c for c in order]), F.lit(salt_buckets))
+    if salt_of is None:
+        salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    salt = salt_of
     staged = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
     first = staged.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k)

@@ -36,17 +36,22 @@ class Pass:
     def decoded(self) -> pages.DecodedPages:
         return pages.decode_pages(self.tables.history_pages)
 
+    @cached_property
+    def page_plays(self) -> DataFrame:
+        """Plays decoded from landed pages, decoded once per pass."""
+        return self.store.get_or_put("page_plays", lambda: self.decoded.plays)
+
     @cached_property
     def remote_movies(self) -> DataFrame:
         existing = self.tables.overrides.get("remote_movies")
         return self.store.get_or_put("remote_movies", lambda: remote.land_movies(
-            self.tables.movie_history, self.decoded.plays, self.config.run_ts, existing))
+            self.tables.movie_history, self.page_plays, self.config.run_ts, existing))
 
     @cached_property
     def remote_episodes(self) -> DataFrame:
         existing = self.tables.overrides.get("remote_episodes")
         return self.store.get_or_put("remote_episodes", lambda: remote.land_episodes(
-            self.tables.episode_history, self.decoded.plays, self.config.run_ts, existing))
+            self.tables.episode_history, self.page_plays, self.config.run_ts, existing))
 
     @cached_property
     def remote_plays(self) -> DataFrame:
@@ -92,13 +97,13 @@ class Pass:
     def exact_pairs(self) -> DataFrame:
         return pairing.pair_exact(self.candidates, self.prior_pairs,
                                   StepStore(self.spark, f"{self.store.root}/exact"),
-                                  self.config.max_pairing_rounds)
+                                  self.config.max_pairing_rounds, self.config.pairing_walk_below)
 
     @cached_property
     def new_pairs(self) -> DataFrame:
         return self.store.get_or_put("new_pairs", lambda: pairing.pair_greedy(
             self.candidates, self.prior_pairs, StepStore(self.spark, f"{self.store.root}/greedy"),
-            self.config.max_pairing_rounds))
+            self.config.max_pairing_rounds, self.config.pairing_walk_below))
 
     @cached_property
     def all_pairs(self) -> DataFrame:

@@ -33,9 +33,21 @@ def _explode_elements(pages: DataFrame) -> DataFrame:
     return parsed
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page bodies over the cluster's cores when the scan yields fewer splits.
+
+    Decoding JSON is the costly part; a large table already arrives in many
+    splits and is left alone, a small landing file is hash-partitioned by page.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
 def decode_pages(pages: DataFrame) -> DecodedPages:
     """Split pages into plays (one row per element that is a play) and quarantine sets."""
-    parsed = _explode_elements(pages)
+    parsed = _explode_elements(spread(pages))
     bad_pages = parsed.filter(F.col("_arr").isNull()).select(
         "page_id", "account_id", "kind", "fetched_at",
         F.when(F.trim(F.coalesce("body", F.lit(""))) == "", F.lit("empty_body"))
