@@ -209,6 +209,11 @@ def prune_views(spark: SparkSession, root: str) -> DataFrame:
                                                   "library_section_id", "title", "viewed_at")
 
 
+def pruned_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The change set of prune_views: every local play the pruning deletes, all columns."""
+    return _pass(spark, root).deleted_views
+
+
 def prune_staged(spark: SparkSession, root: str) -> DataFrame:
     """The corrected staged copy restricted to paired plays."""
     return _pass(spark, root).pruned_staged.select("id", "account_id", "guid", "viewed_at")
