@@ -67,6 +67,19 @@ def test_wall_clock_and_daylight_saving(spark):
     assert r.d == 3660
 
 
+def test_wall_clock_math_ignores_session_zone(spark):
+    ntz = "timestamp_ntz"
+    df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 1, 59), dt.datetime(2021, 3, 14, 7, 0))],
+                               f"local {ntz}, remote {ntz}")
+    expr = time_diff(F.col("local"), to_local_time("remote", "America/New_York")).alias("d")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(expr).first().d == 3660
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_search_keys(spark):
     df = spark.createDataFrame([("tt1", 603, 7001, 2, None)],
                                "imdb string, tmdb bigint, show bigint, season int, episode int")

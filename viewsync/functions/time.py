@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,9 +45,31 @@ def to_local_time(ts, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts))
 
 
+def wall_seconds(ts) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` reading, as plain calendar math.
+
+    Built from the date and time fields only, so no session time zone (and no
+    daylight-saving rule of it) can shift the result.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.to_date(F.lit("1970-01-01")))
+    return (days.cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+            + F.second(c)).cast("bigint")
+
+
 def time_diff(local, remote) -> Column:
-    """``remote - local`` in whole seconds; NULL when either side is NULL."""
-    return F.timestamp_diff("SECOND", _col(local), _col(remote))
+    """``remote - local`` in whole seconds of wall clock; NULL when either side is NULL."""
+    return wall_seconds(remote) - wall_seconds(local)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal that never passes through a time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def instant_seconds(ts) -> Column:
+    """Seconds since the epoch of a ``timestamp`` instant."""
+    return F.unix_seconds(_col(ts))
 
 
 def format_time(ts) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewsync.config import DEFAULT_RUN_TS, RECONCILED_SECTIONS
-from viewsync.functions import episode_key, movie_key
+from viewsync.functions import episode_key, movie_key, ntz_literal
 from viewsync.operators.pairing import rank_within
 
 # Agents whose names can precede '://' in a search key, longest first.
@@ -108,7 +108,7 @@ def backfill_views(matches: DataFrame, views: DataFrame,
     return ranked.select(
         (F.lit(top) + F.col("_n")).alias("id"), "account_id", "guid", "metadata_type",
         "library_section_id", "grandparent_title", "parent_index", "index", "title",
-        F.lit(run_ts).cast("timestamp_ntz").alias("viewed_at"))
+        ntz_literal(run_ts).alias("viewed_at"))
 
 
 def as_view_rows(new_rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewsync.config import LINKABLE_AGENTS
-from viewsync.functions import guid_agent
+from viewsync.functions import guid_agent, guid_key
 from viewsync.operators.ranking import lower_median
 
 
@@ -92,25 +92,58 @@ def _norm(c: str):
     return F.lower(F.trim(F.col(c)))
 
 
-def guid_repairs(unlinkable: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For plays with an unknown agent, the one linkable catalog guid with the same titles.
+# Preference among linkable agents when a show is known under several (lower wins).
+AGENT_PREFERENCE = {"thetvdb:": 0, "themoviedb:": 1, "imdb:": 2}
 
-    Movies match on title; episodes on show title, season and episode. Plays
-    whose titles match several linkable guids get no suggestion.
+
+def guid_repairs(unlinkable: DataFrame, catalog: DataFrame, remote_movies: DataFrame) -> DataFrame:
+    """Linkable guids for plays whose guid agent links nothing.
+
+    Episodes: the show's other catalog episodes that do carry a linkable guid
+    give the agent and show id; the suggestion is that show id with the play's
+    season and episode. Movies: remote movie plays with exactly one IMDB id for
+    the play's title give ``imdb://<id>``. Ambiguous titles get no suggestion.
     """
-    linkable = catalog.filter(F.coalesce(guid_agent("guid").isin(*LINKABLE_AGENTS), F.lit(False)))
-    items = linkable.select(
-        F.col("guid").alias("suggested_guid"), F.col("item_id"), "metadata_type",
-        F.when(F.col("metadata_type") == 1, F.concat_ws("|", _norm("title")))
-        .otherwise(F.concat_ws("|", _norm("grandparent_title"), F.col("parent_index").cast("string"),
-                               F.col("index").cast("string"))).alias("_match"))
-    plays = unlinkable.select(
-        F.col("id").alias("local_id"), "account_id", "guid", "metadata_type",
-        F.when(F.col("metadata_type") == 1, F.concat_ws("|", _norm("title")))
-        .otherwise(F.concat_ws("|", _norm("grandparent_title"), F.col("parent_index").cast("string"),
-                               F.col("index").cast("string"))).alias("_match"))
-    hits = plays.join(items, ["metadata_type", "_match"])
-    return (hits.groupBy("local_id", "account_id", "guid")
-            .agg(F.countDistinct("suggested_guid").alias("_options"),
-                 F.min("suggested_guid").alias("suggested_guid"), F.min("item_id").alias("item_id"))
-            .filter(F.col("_options") == 1).drop("_options"))
+    agent = guid_agent("guid")
+    rank = F.lit(9)
+    for name, value in AGENT_PREFERENCE.items():
+        rank = F.when(agent == name, F.lit(value)).otherwise(rank)
+    siblings = (catalog.filter((F.col("metadata_type") == 4)
+                               & F.coalesce(agent.isin(*LINKABLE_AGENTS), F.lit(False)))
+                .select(_norm("grandparent_title").alias("_show"),
+                        F.struct(rank.alias("rank"),
+                                 (F.instr("guid", "?") == 0).alias("no_tail"),
+                                 F.concat(F.substring_index("guid", "//", 1), F.lit("//")).alias("head"),
+                                 F.split(guid_key("guid"), "/")[0].alias("show_id"),
+                                 F.when(F.instr("guid", "?") > 0,
+                                        F.concat(F.lit("?"), F.substring_index("guid", "?", -1)))
+                                 .otherwise(F.lit("")).alias("tail")).alias("s"))
+                .groupBy("_show").agg(F.min("s").alias("s")))
+    episodes = unlinkable.filter(F.col("metadata_type") == 4).withColumn(
+        "_show", _norm("grandparent_title"))
+    episode_hits = episodes.join(siblings, "_show").select(
+        F.col("id").alias("local_id"), "account_id", "guid",
+        F.concat(F.col("s.head"), F.col("s.show_id"), F.lit("/"), F.col("parent_index").cast("string"),
+                 F.lit("/"), F.col("index").cast("string"), F.col("s.tail")).alias("suggested_guid"),
+        F.lit("show_siblings").alias("source"))
+    template = (catalog.filter(F.coalesce(agent.isin(*LINKABLE_AGENTS), F.lit(False)))
+                .select(F.substring_index("guid", "//", 1).alias("_before"),
+                        F.when(F.instr("guid", "?") > 0,
+                               F.concat(F.lit("?"), F.substring_index("guid", "?", -1)))
+                        .otherwise(F.lit("")).alias("_tail"))
+                .select(F.expr("substring(_before, 1, length(_before) - length(substring_index(_before, '.', -1)))")
+                        .alias("_prefix"), "_tail")
+                .agg(F.min(F.struct("_prefix", "_tail")).alias("t")).first()["t"])
+    titles = (remote_movies.filter(F.col("imdb").isNotNull() & F.col("title").isNotNull())
+              .groupBy(_norm("title").alias("_title"))
+              .agg(F.countDistinct("imdb").alias("_ids"), F.min("imdb").alias("_imdb"))
+              .filter(F.col("_ids") == 1))
+    movies = unlinkable.filter(F.col("metadata_type") == 1).withColumn("_title", _norm("title"))
+    if template is None:
+        return episode_hits
+    movie_hits = (movies.join(titles, "_title")
+                  .select(F.col("id").alias("local_id"), "account_id", "guid",
+                          F.concat(F.lit(template["_prefix"]), F.lit("imdb://"), F.col("_imdb"),
+                                   F.lit(template["_tail"])).alias("suggested_guid"),
+                          F.lit("remote_title").alias("source")))
+    return episode_hits.unionByName(movie_hits)

@@ -10,23 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewsync.functions import to_local_time
+from viewsync.functions import instant_seconds, time_diff, to_local_time, wall_seconds
 from viewsync.operators.ranking import lower_median, top_k_per_group
 from viewsync.sources.local import in_scope
 
 
-
-def epoch_ntz() -> Column:
-    """1970-01-01 00:00:00 as ``timestamp_ntz``."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def instant_to_utc_ntz(ts) -> Column:
-    """A ``timestamp`` instant as UTC wall clock, whatever the session time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_ntz())
-
-
 def titled(plays: DataFrame) -> DataFrame:
     """Plays with a title id (movie trakt or episode trakt)."""
     return plays.filter(F.col("title_trakt").isNotNull())
@@ -135,7 +123,7 @@ def duplicate_local_plays(views: DataFrame, max_gap_seconds: int = 2) -> DataFra
 
     p = (views.filter(F.col("guid").isNotNull() & F.col("viewed_at").isNotNull())
          .select("id", "account_id", "guid", "viewed_at",
-                 F.floor(F.timestamp_diff("SECOND", epoch_ntz(), F.col("viewed_at")) / 3600)
+                 F.floor(wall_seconds("viewed_at") / 3600)
                  .alias("_bucket")))
     w = Window.partitionBy("account_id", "guid", "_bucket").orderBy("viewed_at", "id")
     p = p.withColumn("_prev", F.lag(F.struct("viewed_at", "id")).over(w))
@@ -144,7 +132,7 @@ def duplicate_local_plays(views: DataFrame, max_gap_seconds: int = 2) -> DataFra
             .withColumn("_bucket", F.col("_bucket") + 1))
     p = p.join(last, ["account_id", "guid", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_last"))
-    gap = F.timestamp_diff("SECOND", prev["viewed_at"], F.col("viewed_at"))
+    gap = time_diff(prev["viewed_at"], F.col("viewed_at"))
     return (p.withColumn("_p", prev).filter(F.col("_p").isNotNull() & (gap <= max_gap_seconds))
             .select(F.col("id").alias("local_id"), "account_id", "guid", "viewed_at",
                     F.col("_p.id").alias("previous_id")))
@@ -173,7 +161,7 @@ def drift_by_device(pairs_with_device: DataFrame) -> DataFrame:
 
 
 def late_arrivals(first_copies: DataFrame, late_seconds: int = 604800) -> DataFrame:
-    lag = F.timestamp_diff("SECOND", F.col("watched_at"), instant_to_utc_ntz("received_at"))
+    lag = instant_seconds("received_at") - wall_seconds("watched_at")
     p = first_copies.filter(F.col("watched_at").isNotNull()).withColumn("_lag", lag)
     return (p.groupBy("account_id", F.trunc(F.to_date("watched_at"), "month").alias("month"))
             .agg(F.count("*").alias("plays"),

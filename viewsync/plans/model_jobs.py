@@ -34,4 +34,4 @@ def guid_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
     p = Pass(spark, root)
     unknown = p.scoped_views.filter(
         F.col("guid").isNotNull() & ~F.coalesce(guid_agent("guid").isin(*LINKABLE_AGENTS), F.lit(False)))
-    return models.guid_repairs(unknown, p.catalog)
+    return models.guid_repairs(unknown, p.catalog, p.remote_movies)

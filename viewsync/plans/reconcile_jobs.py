@@ -7,6 +7,7 @@ need pairing run the pairing rounds when called (their step stores live under
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from viewsync.config import DEFAULT_RUN_TS, DEFAULT_TZ, ReconcileConfig
 from viewsync.functions import parse_guid as guid_parts
 from viewsync.functions import to_local_time as wall_clock
-from viewsync.functions import episode_key, movie_key, parse_watched_at as parse_text
+from viewsync.functions import instant_seconds, time_diff
+from viewsync.functions import parse_watched_at as parse_text
 from viewsync.operators import backfill, linking, pairing, repair
 from viewsync.plans.context import Pass
 from viewsync.schemas import ITEM_SETTINGS_COLUMNS, REMOTE_EPISODE_COLUMNS, REMOTE_MOVIE_COLUMNS
@@ -76,9 +78,10 @@ def merge_remote_batch(spark: SparkSession, root: str,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Merge the movie plays received at or after ``cutoff`` into the table landed before it."""
     t = Tables(spark, root)
-    cut = F.lit(cutoff).cast("timestamp")
-    before = t.movie_history.filter(F.col("received_at") < cut)
-    batch = t.movie_history.filter(F.col("received_at") >= cut)
+    cut = calendar.timegm(cutoff.timetuple())
+    received = instant_seconds("received_at")
+    before = t.movie_history.filter(received < cut)
+    batch = t.movie_history.filter(received >= cut)
     existing = remote.land_movies(before, None, cutoff)
     merged = remote.land_movies(batch, None, run_ts, existing=existing)
     return merged.select("id", "account_id", "title", "watched_at", "date_added")
@@ -112,7 +115,7 @@ def to_local_time(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataF
     plays = p.remote_plays.filter(F.col("watched_at").isNotNull())
     local_time = wall_clock("watched_at", tz)
     return plays.select(F.col("id").alias("remote_id"), "watched_at", local_time.alias("local_time"),
-                        F.timestamp_diff("SECOND", F.col("watched_at"), local_time).cast("int")
+                        time_diff(F.col("watched_at"), local_time).cast("int")
                         .alias("offset_seconds"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewsync.config import DEFAULT_RUN_TS
-from viewsync.functions import null_sentinel, parse_watched_at
+from viewsync.functions import ntz_literal, null_sentinel, parse_watched_at
 from viewsync.schemas import REMOTE_EPISODE_COLUMNS, REMOTE_MOVIE_COLUMNS
 from viewsync.sources.sinks import first_per_key, insert_if_absent
 
@@ -71,7 +71,7 @@ def _land(flat: DataFrame, columns: list[str], run_ts: dt.datetime,
     landed = first.select(
         *[c for c in columns if c not in ("watched_at", "date_added")],
         parse_watched_at("watched_raw").alias("watched_at"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("date_added")).select(*columns)
+        ntz_literal(run_ts).alias("date_added")).select(*columns)
     return insert_if_absent(existing, landed, ["id"])
 
 
