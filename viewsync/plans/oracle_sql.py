@@ -8,8 +8,24 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+# A statement whose first line is this marker reads the landed remote tables, which the
+# fragment ``fragments/landing.sql`` defines as CTEs named remote_movies and remote_episodes.
+LANDING_MARKER = "-- reads: remote_movies, remote_episodes"
+
+
+def _with_landing(sql: str) -> str:
+    landing = "\n".join(line for line in (SQL_DIR / "fragments" / "landing.sql").read_text().splitlines()
+                        if not line.startswith("--"))
+    body = "\n".join(line for line in sql.splitlines() if not line.startswith("--")).strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {landing},\n{body[5:]}"
+    return f"WITH {landing}\n{body}"
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for the jobs whose result plain SQL can state."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        text = path.read_text()
+        out[path.stem] = _with_landing(text) if text.startswith(LANDING_MARKER) else text
+    return out
