@@ -56,17 +56,12 @@ def _keyed(candidates: DataFrame, order: list[tuple[str, Column]]) -> DataFrame:
 
 
 def _mutual_best(cur: DataFrame) -> DataFrame:
-    """Candidates ranking first for both their local and their remote id.
-
-    The join is on ``local_id`` alone so the per-local minimum keeps the
-    partitioning of its aggregation; the remote side is checked after.
-    """
+    """Candidates ranking first for both their local and their remote id."""
     best_local = cur.groupBy("local_id").agg(F.min("k").alias("_kl")).select(
-        "local_id", F.col("_kl.remote_id").alias("_rl"))
+        "local_id", F.col("_kl.remote_id").alias("remote_id"))
     best_remote = cur.groupBy("remote_id").agg(F.min("k").alias("k")).select(
         F.col("k.local_id").alias("local_id"), "remote_id", "k")
-    return (best_local.join(best_remote, "local_id")
-            .filter(F.col("_rl") == F.col("remote_id")).drop("_rl"))
+    return best_local.join(best_remote, ["local_id", "remote_id"])
 
 
 def _drop_touching(cur: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -97,19 +97,41 @@ def daily_activity(remote_plays: DataFrame, views: DataFrame, tz: str) -> DataFr
                  F.sum("local_plays").cast("bigint").alias("local_plays")))
 
 
-def watch_sessions(remote_plays: DataFrame, gap_seconds: int = 14400) -> DataFrame:
+def watch_sessions(remote_plays: DataFrame, gap_seconds: int = 14400,
+                   bucket_seconds: int = 86400) -> DataFrame:
     """Sessions split at gaps longer than ``gap_seconds`` (an exact gap stays inside).
 
-    Spark's session windows merge sessions partially before the shuffle, so a
-    busy account sends sessions, not plays, to the final merge.
+    Plays are split into time buckets per account, so a busy account spreads
+    over many tasks. Inside a bucket the previous play comes from a window; for
+    a bucket's first play it is the last play of the account's nearest earlier
+    non-empty bucket, found on the small per-bucket summary. Session numbers are
+    the running count of session starts: per-bucket counts are summed over
+    earlier buckets, then continued inside the bucket.
     """
-    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
-    p = remote_plays.filter(F.col("watched_at").isNotNull())
-    return (p.groupBy("account_id", F.session_window("watched_at", gap).alias("s"))
+    from pyspark.sql import Window
+
+    p = (remote_plays.filter(F.col("watched_at").isNotNull())
+         .select("account_id", "kind", "watched_at", wall_seconds("watched_at").alias("_t"))
+         .withColumn("_b", F.floor(F.col("_t") / bucket_seconds)))
+    in_bucket = Window.partitionBy("account_id", "_b").orderBy("_t")
+    p = p.withColumn("_prev", F.lag("_t").over(in_bucket))
+    buckets = p.groupBy("account_id", "_b").agg(F.max("_t").alias("_last"))
+    by_bucket = Window.partitionBy("account_id").orderBy("_b")
+    buckets = buckets.withColumn("_before", F.lag("_last").over(by_bucket))
+    p = p.join(buckets.select("account_id", "_b", "_before"), ["account_id", "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    p = p.withColumn("_start", (prev.isNull() | (F.col("_t") - prev > gap_seconds)).cast("int"))
+    starts = p.groupBy("account_id", "_b").agg(F.sum("_start").alias("_n"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    p = (p.join(starts.select("account_id", "_b", "_offset"), ["account_id", "_b"])
+         .withColumn("_session", F.col("_offset") + F.sum("_start").over(running)))
+    return (p.groupBy("account_id", "_session")
             .agg(F.min("watched_at").alias("session_start"), F.max("watched_at").alias("session_end"),
                  F.count("*").alias("plays"),
                  F.sum((F.col("kind") == "episode").cast("int")).cast("bigint").alias("episode_plays"))
-            .drop("s"))
+            .drop("_session"))
 
 
 def duplicate_local_plays(views: DataFrame, max_gap_seconds: int = 2) -> DataFrame:

@@ -112,9 +112,14 @@ class Pass:
                 .unionByName(self.new_pairs.select("account_id", "local_id", "remote_id")))
 
     def open_for_summary(self) -> DataFrame:
-        """Open candidates: both ids free after the exact pass, known time difference."""
+        """Open candidates: both ids free after the exact pass, known time difference.
+
+        The full walk visits every exact candidate first, in the exact pass's own
+        order, so the exact pass's pairs are the walk's pairs with ``exact``.
+        """
+        exact = self.new_pairs.filter(F.col("exact"))
         taken = self.prior_pairs.select("local_id", "remote_id").unionByName(
-            self.exact_pairs.select("local_id", "remote_id"))
+            exact.select("local_id", "remote_id"))
         return pairing.open_candidates(self.candidates, taken)
 
     # ---- backfill ----------------------------------------------------------------------
