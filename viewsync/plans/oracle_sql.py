@@ -8,18 +8,30 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-# A statement whose first line is this marker reads the landed remote tables, which the
-# fragment ``fragments/landing.sql`` defines as CTEs named remote_movies and remote_episodes.
-LANDING_MARKER = "-- reads: remote_movies, remote_episodes"
-
-
-def _with_landing(sql: str) -> str:
-    landing = "\n".join(line for line in (SQL_DIR / "fragments" / "landing.sql").read_text().splitlines()
-                        if not line.startswith("--"))
-    body = "\n".join(line for line in sql.splitlines() if not line.startswith("--")).strip()
+# A statement whose first line names what it reads gets those fragments as leading CTEs:
+# landed remote tables (remote_movies, remote_episodes), candidates, and the new pairs of the
+# pairing walk (new_pairs, with all_pairs adding the stored pairs), and the repaired tables.
+FRAGMENTS = {
+    "-- reads: remote_movies, remote_episodes": ["landing"],
+    "-- reads: candidates": ["landing", "candidates"],
+    "-- reads: pairs": ["landing", "candidates", "pairs"],
+    "-- reads: repair": ["landing", "candidates", "pairs", "repair"],
+}
+
+
+def _strip(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+
+
+def _compose(fragments: list[str], sql: str) -> str:
+    parts = [_strip((SQL_DIR / "fragments" / f"{name}.sql").read_text()) for name in fragments]
+    recursive = any(p.upper().startswith("RECURSIVE ") for p in parts)
+    parts = [p[len("RECURSIVE "):] if p.upper().startswith("RECURSIVE ") else p for p in parts]
+    body = _strip(sql)
+    head = "WITH RECURSIVE " if recursive else "WITH "
     if body.upper().startswith("WITH "):
-        return f"WITH {landing},\n{body[5:]}"
-    return f"WITH {landing}\n{body}"
+        return head + ",\n".join(parts) + ",\n" + body[5:]
+    return head + ",\n".join(parts) + "\n" + body
 
 
 def reference_sql() -> dict[str, str]:
@@ -27,5 +39,6 @@ def reference_sql() -> dict[str, str]:
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         text = path.read_text()
-        out[path.stem] = _with_landing(text) if text.startswith(LANDING_MARKER) else text
+        first = text.splitlines()[0] if text else ""
+        out[path.stem] = _compose(FRAGMENTS[first], text) if first in FRAGMENTS else text
     return out
