@@ -15,7 +15,7 @@ from viewsync.config import ReconcileConfig
 from viewsync.operators import linking, pairing
 from viewsync.sources.local import fill_titles, scope_views
 from viewsync.sources.sinks import StepStore
-from viewsync.streaming.history_stream import BatchSink
+from viewsync.streaming.history_stream import BatchSink, query_tag
 
 PAIRS_SCHEMA = "account_id bigint, local_id bigint, remote_id bigint, time_diff bigint, exact boolean"
 
@@ -26,7 +26,8 @@ def pair_stream(spark: SparkSession, local_plays: DataFrame, movies: DataFrame,
                 available_now: bool = True):
     """Start the query that pairs each batch of arriving local plays."""
     config = config or ReconcileConfig()
-    pairs_sink = BatchSink(spark, f"{sink_root}/pairs")
+    tag = query_tag(checkpoint_location)
+    pairs_sink = BatchSink(spark, f"{sink_root}/pairs", tag)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if pairs_sink.written(batch_id):
@@ -35,7 +36,7 @@ def pair_stream(spark: SparkSession, local_plays: DataFrame, movies: DataFrame,
         candidates = linking.link_candidates(fresh, movies, episodes, config.tz)
         taken = prior_pairs.select("local_id", "remote_id").unionByName(
             pairs_sink.read(PAIRS_SCHEMA).select("local_id", "remote_id"))
-        store = StepStore(spark, f"{sink_root}/rounds/batch={batch_id:012d}")
+        store = StepStore(spark, f"{sink_root}/rounds/batch={tag}-{batch_id:012d}")
         cands = store.get_or_put("candidates", lambda: candidates)
         pairs = pairing.pair_greedy(cands, taken, store, config.max_pairing_rounds,
                                      config.pairing_walk_below)
