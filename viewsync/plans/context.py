@@ -101,9 +101,10 @@ class Pass:
 
     @cached_property
     def new_pairs(self) -> DataFrame:
-        return self.store.get_or_put("new_pairs", lambda: pairing.pair_greedy(
+        # Already a union of stored rounds, so it needs no extra write.
+        return pairing.pair_greedy(
             self.candidates, self.prior_pairs, StepStore(self.spark, f"{self.store.root}/greedy"),
-            self.config.max_pairing_rounds, self.config.pairing_walk_below))
+            self.config.max_pairing_rounds, self.config.pairing_walk_below)
 
     @cached_property
     def all_pairs(self) -> DataFrame:
