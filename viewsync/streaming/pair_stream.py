@@ -9,7 +9,6 @@ permanent, exactly like pairs of earlier batch runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewsync.config import ReconcileConfig
 from viewsync.operators import linking, pairing
