@@ -157,7 +157,8 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
     dealt = (members.join(sizes, F.col("cluster") == F.col("_cluster"))
              .withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
              .select("cluster", "set_id", "chunk", "parts", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    texts = docs.join(dealt, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    # Few documents may be left, but their number grows with the corpus, so the join is never a broadcast.
+    texts = docs.join(dealt.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     other = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (other.select("cluster", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"),
                          "set_id", "chunk", "text")
@@ -186,7 +187,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     leaders = (banded.groupBy("band").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
                .filter("leader != _last").select("band", "leader"))
-    candidates = banded.join(leaders, "band").filter("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    # A document and all leaders of its bands belong together. Linking them to the least of these leaders
+    # says the same with few links, since documents of a large group have most leaders in common.
+    led = (banded.join(leaders, "band").filter("set_id != leader").groupBy("set_id")
+           .agg(F.min("leader").alias("b"), F.collect_set("leader").alias("leaders")))
+    candidates = led.select(F.explode(F.concat(F.array("set_id"), "leaders")).alias("a"), "b").distinct()
     clusters = connected_components(candidates, f"{folder}/candidates")
     members = stored(sets.drop("bands").join(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")),
                                              "set_id"), "members")
