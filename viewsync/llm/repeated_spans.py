@@ -24,7 +24,7 @@ from viewsync.session import scratch_path
 #: Bytes of the substrings that marks are chosen from.
 _GRAM = 32
 #: Different segments of one mark, and strings, that one comparison takes on average.
-_CHUNK_SEGMENTS, _CHUNK_STRINGS = 128, 40_000
+_CHUNK_SEGMENTS, _CHUNK_STRINGS = 512, 100_000
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,8 +77,10 @@ def matched_strings(pieces: list[bytes], ranks: np.ndarray, length: int, keep_fi
     strings = np.concatenate([np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(
         np.frombuffer(p, np.uint8), length)).view(f"S{length}").ravel() for p in pieces])
     order = np.argsort(strings, kind="stable")
-    ranked = strings[order]
-    group = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])  # neighbours that match in full length
+    differ = np.zeros(len(order), np.int64)  # from the one before in suffix order, somewhere in the full length
+    for at in range(1, len(order), 4096):
+        differ[at:at + 4096] = strings[order[at:at + 4096]] != strings[order[at - 1:at + 4095][:len(order[at:at + 4096])]]
+    group = np.cumsum(differ)
     begins = np.concatenate([[0], np.cumsum(counts)])
     place = np.argsort(np.argsort(np.repeat(ranks, counts), kind="stable"), kind="stable")[order]
     span = len(place) + 1
