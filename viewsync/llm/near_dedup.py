@@ -183,7 +183,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     sketches = stored(_sketches(texts, shingle_words, percent), "sketches")
     sets = stored(sketches.filter("n_shingles > 0").groupBy("set_id", "n_shingles")
-                  .agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("one")).select("set_id", "n_shingles", "one.*"), "sets")
+                  .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key", "bands")).alias("one"))
+                  .select("set_id", "n_shingles", "least_id", "one.*"), "sets")
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     leaders = (banded.groupBy("band").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("_last"))
                .filter("leader != _last").select("band", "leader"))
@@ -198,8 +199,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stored(_links(texts, members, shingle_words, percent), "links")
     linked = connected_components(links, f"{folder}/groups")
     rooted = sets.join(linked, F.col("set_id") == F.col("id"), "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("root"))
-    least = rooted.groupBy(F.col("root").alias("_root")).agg(F.min("doc_id").alias("component_id"))
+        "set_id", "least_id", F.coalesce("component", "set_id").alias("root"))
+    least = rooted.groupBy(F.col("root").alias("_root")).agg(F.min("least_id").alias("component_id"))
     groups = stored(rooted.join(least, F.col("root") == F.col("_root")).select(F.col("set_id").alias("_set"), "component_id"), "groups_of_sets")
     alone = F.col("n_shingles") == 0
     return (sketches.join(groups, (F.col("set_id") == F.col("_set")) & ~alone, "left")

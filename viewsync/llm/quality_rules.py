@@ -149,7 +149,7 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     breaks = np.flatnonzero(data == 10)
     line_starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
+    line_ends = np.append(line_starts, len(data))[1:]
     line_ends = line_ends - ((line_ends > line_starts) & (data[line_ends - 1] == 10))
     full = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[full], line_ends[full]
