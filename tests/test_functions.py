@@ -130,3 +130,24 @@ def test_match_catalog_equals_substring_search(spark):
     want = {(k[1], i) for k in keys for i, g in enumerate(guids)
             if g is not None and any(key is not None and key in g for key in k[2:])}
     assert got == want
+
+
+def test_line_break_behind_a_time_is_not_accepted(spark):
+    from viewsync.functions.time import parse_watched_at
+
+    df = spark.createDataFrame([("2024-01-10T17:00:00Z",), ("2024-01-10T17:00:00Z\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_watched_at("t")).collect()] == [False, True]
+
+
+def test_only_whole_json_arrays_are_pages(spark):
+    from viewsync.sources.pages import decode_pages
+
+    # Page bodies deliberately corrupted for the test; the first two are valid.
+    bodies = ['[{"id":1}]', '[{"id":2,"action":"a","action":"b"}]', '[{"id":3}] <html>', '[{"id":4}][{"id":5}]',
+              '[{"id":6}],[{"id":7}]', '[{"id":8}]]', '{"id":9}', "", None, '[{"id":10}']
+    pages = spark.createDataFrame([(k, 1, "movies", None, b) for k, b in enumerate(bodies)],
+                                  "page_id long, account_id long, kind string, fetched_at timestamp, body string")
+    decoded = decode_pages(pages)
+    assert sorted(r.id for r in decoded.plays.select("id").collect()) == [1, 2]
+    reasons = {r.page_id: r.reason for r in decoded.bad_pages.collect()}
+    assert sorted(reasons) == [*range(2, 10)] and reasons[6] == "not_an_array" and reasons[7] == "empty_body"

@@ -43,10 +43,10 @@ def walk(rows, prior=()):
     return out
 
 
-def greedy(spark, rows, prior=(), max_rounds=64, walk_below=0):
+def greedy(spark, rows, prior=()):
     cands = spark.createDataFrame(rows, CAND_SCHEMA)
     prior_df = spark.createDataFrame([(p[0], p[1], p[2], None) for p in prior], PAIR_SCHEMA)
-    pairs = pairing.pair_greedy(cands, prior_df, _store(spark), max_rounds, walk_below)
+    pairs = pairing.pair_greedy(cands, prior_df, _store(spark))
     return {(r.local_id, r.remote_id) for r in pairs.collect()}
 
 
@@ -108,20 +108,6 @@ def test_rounds_equal_sequential_walk(spark, rows):
     assert greedy(spark, rows) == walk(rows)
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(candidate_rows)
-def test_capped_rounds_finish_by_components(spark, rows):
-    rows = _unique_pairs(rows)
-    assert greedy(spark, rows, max_rounds=1) == walk(rows)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(candidate_rows)
-def test_small_leftover_walked_per_account(spark, rows):
-    rows = _unique_pairs(rows)
-    assert greedy(spark, rows, walk_below=10) == walk(rows)
-
-
 def test_rank_within_spans_partitions(spark):
     # One group far larger than a partition, plus NULL and small groups.
     rows = [(1, i % 97, i) for i in range(3000)] + [(None, 5, 1), (None, 1, 2), (2, 0, 3)]

@@ -111,3 +111,16 @@ def test_device_offsets_are_lower_medians(spark, odd):
     want = {k: sorted(v)[math.ceil(len(v) / 2) - 1] for k, v in diffs.items()}
     got = {(r.account_id, r.device_id): r.median_diff for r in report_jobs.drift_by_device(spark, odd).collect()}
     assert got == want
+
+
+def test_sessions_with_many_equal_times(spark):
+    from pyspark.sql import functions as F
+
+    from viewsync.operators.reports import watch_sessions
+
+    # Eight plays at each of 60 times; a new session every third time, 5 hours after the last.
+    plays = spark.range(480).select(
+        F.lit(1).alias("account_id"), F.when(F.col("id") % 2 == 0, "movie").otherwise("episode").alias("kind"),
+        F.timestamp_seconds(F.floor(F.col("id") / 8) * 60 + F.floor(F.col("id") / 24) * 18000).cast(
+            "timestamp_ntz").alias("watched_at")).repartition(7)
+    assert [(r.plays, r.episode_plays) for r in watch_sessions(plays).collect()] == [(24, 12)] * 20

@@ -27,8 +27,4 @@ class ReconcileConfig:
     run_ts: dt.datetime = DEFAULT_RUN_TS
     sections: tuple[int, ...] = RECONCILED_SECTIONS
     types: tuple[int, ...] = STAGED_TYPES
-    # Rounds of parallel greedy pairing before the remainder is finished per component.
-    max_pairing_rounds: int = 64
-    # Leftover candidates at most this many are walked per account instead of more rounds.
-    pairing_walk_below: int = 200_000
     extra: dict = field(default_factory=dict)

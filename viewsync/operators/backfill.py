@@ -96,14 +96,16 @@ def catalog_gaps(missing: DataFrame, matches: DataFrame) -> DataFrame:
     return missing.join(matches.select("remote_id").distinct(), "remote_id", "left_anti")
 
 
-def backfill_views(matches: DataFrame, views: DataFrame,
+def backfill_views(matches: DataFrame, taken: DataFrame,
                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One new local play per catalog match, ids above every existing local id.
+    """One new local play per catalog match, with ids above every ``id`` in ``taken``.
+
+    ``taken`` must hold the ids of staged and paired plays too, since those outlive their plays.
 
     Ids come from a distributed rank over ``(remote_id, item_id)``, so they are
     deterministic and never need a single-task numbering.
     """
-    top = views.agg(F.max("id")).first()[0] or 0
+    top = taken.agg(F.max("id")).first()[0] or 0
     ranked = rank_within(matches, [], [F.col("remote_id"), F.col("item_id")], name="_n")
     return ranked.select(
         (F.lit(top) + F.col("_n")).alias("id"), "account_id", "guid", "metadata_type",

@@ -8,6 +8,8 @@ Beyond", SoCC 2014). Every round is written to the step store to cut lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,7 @@ def _signature(edges: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, store: StepStore,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, store: StepStore) -> DataFrame:
     """Label every node with the least node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``a`` and ``b`` of the same
@@ -50,14 +51,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, store: StepStore,
     """
     current = store.get_or_put("cc-000", lambda: _undirected(edges).select("a", "b"))
     signature = _signature(current)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         current = store.get_or_put(f"cc-{r:03d}", lambda c=current: _small_star(_large_star(c)))
         new_signature = _signature(current)
         if new_signature == signature:
             break
         signature = new_signature
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = current.groupBy("a").agg(F.min("b").alias("m"))
     return (nodes.select("node").distinct()
             .join(labels.withColumnRenamed("a", "node"), "node", "left")

@@ -9,19 +9,14 @@ round accept each candidate that ranks first among the remaining candidates of
 accepted id. Each round is two partial aggregations (``min`` of the order key
 per id) and two anti joins, so a popular title or a large account never lands
 in a single task. Rounds are written to a step store, which cuts lineage and
-lets a stopped run resume with the same result. Should a pathological chain
-need more than ``max_rounds`` rounds, the remainder is split into connected
-components and each is finished by the sequential walk.
+lets a stopped run resume with the same result.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from viewsync.operators.graph import connected_components
 from viewsync.sources.sinks import StepStore
 
 
@@ -69,86 +64,21 @@ def _drop_touching(cur: DataFrame, accepted: DataFrame) -> DataFrame:
             .join(accepted.select("remote_id"), "remote_id", "left_anti"))
 
 
-_WALK_SCHEMA = T.StructType([T.StructField("local_id", T.LongType()),
-                             T.StructField("remote_id", T.LongType())])
-
-
-def _sequential_walk(sort_columns: list[str]):
-    """The plain walk over one component's candidates (used only for leftovers)."""
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_columns, kind="mergesort")
-        used_l, used_r, out_l, out_r = set(), set(), [], []
-        for lid, rid in zip(pdf["local_id"].tolist(), pdf["remote_id"].tolist()):
-            if lid not in used_l and rid not in used_r:
-                used_l.add(lid)
-                used_r.add(rid)
-                out_l.append(lid)
-                out_r.append(rid)
-        return pd.DataFrame({"local_id": pd.Series(out_l, dtype="int64"),
-                             "remote_id": pd.Series(out_r, dtype="int64")})
-    return walk
-
-
-def _finish_by_components(rest: DataFrame, order: list[tuple[str, Column]],
-                          store: StepStore) -> DataFrame:
-    """Finish leftover candidates with the sequential walk, one connected component per group.
-
-    No candidate links two components, so the walk restricted to a component
-    accepts exactly what the full walk accepts there.
-    """
-    lnode = F.concat(F.lit("l"), F.col("local_id").cast("string"))
-    rnode = F.concat(F.lit("r"), F.col("remote_id").cast("string"))
-    edges = rest.select(lnode.alias("a"), rnode.alias("b"))
-    nodes = edges.select(F.col("a").alias("node"))
-    comps = connected_components(nodes, edges, StepStore(store.spark, f"{store.root}/components"))
-    sort_columns = [f"_o{i}" for i in range(len(order))]
-    flat = rest.select("local_id", "remote_id",
-                       *[F.col(f"k.{name}").alias(c) for (name, _), c in zip(order, sort_columns)],
-                       lnode.alias("node"))
-    grouped = flat.join(comps, "node").drop("node")
-    walked = grouped.groupBy("component").applyInPandas(_sequential_walk(sort_columns), _WALK_SCHEMA)
-    return walked.join(rest.select("local_id", "remote_id", "k"), ["local_id", "remote_id"])
-
-
-def _finish_per_account(rest: DataFrame, order: list[tuple[str, Column]]) -> DataFrame:
-    """Walk a bounded leftover sequentially, one account per group (ids never cross accounts)."""
-    sort_columns = [f"_o{i}" for i in range(len(order))]
-    flat = rest.select("local_id", "remote_id", F.col("k.account_id").alias("_account"),
-                       *[F.col(f"k.{name}").alias(c) for (name, _), c in zip(order, sort_columns)])
-    walked = flat.groupBy("_account").applyInPandas(_sequential_walk(sort_columns), _WALK_SCHEMA)
-    return walked.join(rest.select("local_id", "remote_id", "k"), ["local_id", "remote_id"])
-
-
-def greedy_pairs(candidates: DataFrame, order: list[tuple[str, Column]], store: StepStore,
-                 max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
+def greedy_pairs(candidates: DataFrame, order: list[tuple[str, Column]], store: StepStore) -> DataFrame:
     """Accepted pairs of the sequential walk over ``candidates`` in ``order``.
 
-    ``candidates`` needs ``account_id, local_id, remote_id, time_diff`` and the
-    columns ``order`` reads. Parallel rounds run while more than ``walk_below``
-    candidates remain; a leftover at most that large is walked per account, so
-    no task ever holds more than ``walk_below`` rows. Returns ``account_id,
-    local_id, remote_id, time_diff, round``.
+    ``candidates`` needs ``account_id, local_id, remote_id, time_diff`` and the columns ``order``
+    reads. Rounds run until no candidate is left; each accepts at least the first one, so they end.
+    Returns ``account_id, local_id, remote_id, time_diff, round``.
     """
     cur = store.get_or_put("round-000-remaining", lambda: _keyed(candidates, order))
     accepted_parts = []
-    for r in range(1, max_rounds + 1):
-        left = cur.count()
-        if left == 0:
-            break
-        if left <= walk_below:
-            rest = store.get_or_put(f"round-{r:03d}-walked",
-                                    lambda c=cur: _finish_per_account(c, order))
-            accepted_parts.append(rest.withColumn("round", F.lit(r)))
-            break
+    while not cur.isEmpty():
+        r = len(accepted_parts) + 1
         acc = store.get_or_put(f"round-{r:03d}-accepted", lambda c=cur: _mutual_best(c))
         accepted_parts.append(acc.withColumn("round", F.lit(r)))
         cur = store.get_or_put(f"round-{r:03d}-remaining",
                                lambda c=cur, a=acc: _drop_touching(c, a))
-    else:
-        if not cur.isEmpty():
-            rest = store.get_or_put("rest-accepted",
-                                    lambda c=cur: _finish_by_components(c, order, store))
-            accepted_parts.append(rest.withColumn("round", F.lit(max_rounds + 1)))
     if not accepted_parts:
         return candidates.sparkSession.createDataFrame(
             [], "account_id bigint, local_id bigint, remote_id bigint, time_diff bigint, round int")
@@ -165,21 +95,17 @@ def without_prior(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
             .join(pairs.select("remote_id").distinct(), "remote_id", "left_anti"))
 
 
-def pair_exact(candidates: DataFrame, prior: DataFrame, store: StepStore,
-               max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
+def pair_exact(candidates: DataFrame, prior: DataFrame, store: StepStore) -> DataFrame:
     """Pairs among candidates whose times agree to the second."""
     exact = without_prior(candidates.filter(F.col("time_diff") == 0), prior)
-    pairs = greedy_pairs(exact, candidate_order(exact_first=False, by_distance=False), store,
-                         max_rounds, walk_below)
+    pairs = greedy_pairs(exact, candidate_order(exact_first=False, by_distance=False), store)
     return pairs.select("account_id", "local_id", "remote_id")
 
 
-def pair_greedy(candidates: DataFrame, prior: DataFrame, store: StepStore,
-                max_rounds: int = 64, walk_below: int = 200_000) -> DataFrame:
+def pair_greedy(candidates: DataFrame, prior: DataFrame, store: StepStore) -> DataFrame:
     """Pairs of the full walk: exact times first, then nearest time within each title."""
     open_ = without_prior(candidates.filter(F.col("time_diff").isNotNull()), prior)
-    pairs = greedy_pairs(open_, candidate_order(exact_first=True, by_distance=True), store,
-                         max_rounds, walk_below)
+    pairs = greedy_pairs(open_, candidate_order(exact_first=True, by_distance=True), store)
     return pairs.select("account_id", "local_id", "remote_id", "time_diff",
                         (F.col("time_diff") == 0).alias("exact"), "round")
 

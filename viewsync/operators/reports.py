@@ -45,15 +45,10 @@ def top_titles_per_account(plays: DataFrame, k: int = 10) -> DataFrame:
                       "title_trakt", "plays")
 
 
-def approx_distinct_titles(plays: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """HyperLogLog++ estimate per account; accounts with small estimates get the exact count."""
-    t = titled(plays).select("account_id", F.concat_ws("|", "kind", "title_trakt").alias("t"))
-    est = t.groupBy("account_id").agg(F.approx_count_distinct("t", rsd).alias("titles"))
-    small = est.filter(F.col("titles") <= exact_below).select("account_id")
-    exact = (t.join(small, "account_id", "left_semi").select("account_id", "t").distinct()
-             .groupBy("account_id").agg(F.count("*").alias("_exact")))
-    return (est.join(exact, "account_id", "left")
-            .select("account_id", F.coalesce("_exact", "titles").cast("bigint").alias("titles")))
+def approx_distinct_titles(plays: DataFrame) -> DataFrame:
+    """Titles played per account; each (account, title) is combined before the shuffle, so counts are exact."""
+    return (titled(plays).select("account_id", "kind", "title_trakt").distinct()
+            .groupBy("account_id").agg(F.count("*").alias("titles")))
 
 
 def approx_top_titles(plays: DataFrame, share: float = 0.001) -> DataFrame:
@@ -124,7 +119,7 @@ def watch_sessions(remote_plays: DataFrame, gap_seconds: int = 14400,
     starts = p.groupBy("account_id", "_b").agg(F.sum("_start").alias("_n"))
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, 0)  # equal times count together
     p = (p.join(starts.select("account_id", "_b", "_offset"), ["account_id", "_b"])
          .withColumn("_session", F.col("_offset") + F.sum("_start").over(running)))
     return (p.groupBy("account_id", "_session")

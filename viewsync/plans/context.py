@@ -96,15 +96,13 @@ class Pass:
     @cached_property
     def exact_pairs(self) -> DataFrame:
         return pairing.pair_exact(self.candidates, self.prior_pairs,
-                                  StepStore(self.spark, f"{self.store.root}/exact"),
-                                  self.config.max_pairing_rounds, self.config.pairing_walk_below)
+                                  StepStore(self.spark, f"{self.store.root}/exact"))
 
     @cached_property
     def new_pairs(self) -> DataFrame:
         # Already a union of stored rounds, so it needs no extra write.
         return pairing.pair_greedy(
-            self.candidates, self.prior_pairs, StepStore(self.spark, f"{self.store.root}/greedy"),
-            self.config.max_pairing_rounds, self.config.pairing_walk_below)
+            self.candidates, self.prior_pairs, StepStore(self.spark, f"{self.store.root}/greedy"))
 
     @cached_property
     def all_pairs(self) -> DataFrame:
@@ -148,8 +146,10 @@ class Pass:
 
     @cached_property
     def backfilled(self) -> DataFrame:
+        taken = (self.tables.library_views.select("id").unionByName(self.tables.staged_views.select("id"))
+                 .unionByName(self.prior_pairs.select(F.col("local_id").alias("id"))))
         return self.store.get_or_put("backfilled", lambda: backfill.backfill_views(
-            self.catalog_matches, self.tables.library_views, self.config.run_ts))
+            self.catalog_matches, taken, self.config.run_ts))
 
     # ---- repair ------------------------------------------------------------------------
     @cached_property

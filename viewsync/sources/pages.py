@@ -28,21 +28,23 @@ def _get(v: Column, path: str, type_: str) -> Column:
 
 
 def _explode_elements(pages: DataFrame) -> DataFrame:
-    parsed = pages.withColumn("_v", F.try_parse_json("body"))
-    parsed = parsed.withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
-    return parsed
+    """Parse bodies; ``_arr`` is NULL unless the whole body is one JSON array.
 
+    The parser stops behind the first value, so text after it goes unnoticed. Inside brackets such
+    text breaks the list or lengthens it, and inside an object a surplus bracket can't close the list.
+    Repeated keys in a play are no reason to lose a page; the last one counts.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
+    outer = F.try_variant_get(listed, "$", "array<variant>")
+    parsed = pages.withColumn("_v", F.when(named.isNotNull() & (F.size(outer) == 1), outer[0]))
+    return parsed.withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page bodies over the cluster's cores when the scan yields fewer splits.
 
-    Decoding JSON is the costly part; a large table already arrives in many
-    splits and is left alone, a small landing file is hash-partitioned by page.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page bodies over tasks by page, since decoding them is the costly part."""
+    return pages.repartition("page_id")
 
 
 def decode_pages(pages: DataFrame) -> DecodedPages:

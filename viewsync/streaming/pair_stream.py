@@ -37,8 +37,7 @@ def pair_stream(spark: SparkSession, local_plays: DataFrame, movies: DataFrame,
             pairs_sink.read(PAIRS_SCHEMA).select("local_id", "remote_id"))
         store = StepStore(spark, f"{sink_root}/rounds/batch={tag}-{batch_id:012d}")
         cands = store.get_or_put("candidates", lambda: candidates)
-        pairs = pairing.pair_greedy(cands, taken, store, config.max_pairing_rounds,
-                                     config.pairing_walk_below)
+        pairs = pairing.pair_greedy(cands, taken, store)
         pairs_sink.write(batch_id, pairs)
 
     writer = local_plays.writeStream.foreachBatch(handle).option("checkpointLocation",
