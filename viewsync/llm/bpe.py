@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from viewsync.llm.text_batches import text_slices
 
 #: Encoded pieces of text that a worker keeps; it starts anew beyond that. Results don't depend on it.
 _KEPT_PIECES = 600_000
+#: Bytes of text whose words are sorted together; the more, the more prefixes they share.
+_SLICE_BYTES = 6 << 20
 
 
 class WordEncoder:
@@ -38,7 +41,8 @@ class WordEncoder:
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): r for r, m in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.lower = bool(self.library.normalizer) and self.library.normalizer.normalize_str("A") == "a"
+        shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]  # the rest is named from 256 on
+        self.byte_names = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
         self.names = {i: t for t, i in (*self.ids.items(), *self.special.items())}
         self.reach: dict[str, int] = {}  # last two characters of a prefix or word: longest token that ends so
         for token in self.ids:
@@ -56,11 +60,15 @@ class WordEncoder:
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Apply the merges in order of rank, leftmost first."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.ranks):
-                break
-            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
+        ranks, none = self.ranks.get, len(self.ranks)
+        order = [ranks(pair, none) for pair in zip(symbols, symbols[1:])]
+        while order and (rank := min(order)) < none:
+            at = order.index(rank)
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            del order[at]
+            for k in (at - 1, at):
+                if 0 <= k < len(order):
+                    order[k] = ranks((symbols[k], symbols[k + 1]), none)
         return symbols
 
     def _stays(self, before: str | None, token: str) -> bool:
@@ -104,10 +112,8 @@ class WordEncoder:
         return found
 
     def _split(self, piece: bytes) -> list[str | int]:
-        """Words of a piece between white space, and ids of the special tokens in it."""
+        """Words of a piece between white space, and ids of the special tokens in it, by the library's own rules."""
         text, parts = piece.decode(), []
-        if text.isascii() and text.isalpha():
-            return [text.lower() if self.lower else text]  # one word to any tokenizer that splits words from signs
         for k, part in enumerate(self.split_special.split(text) if self.split_special else [text]):
             if k % 2:
                 parts.append(self.special[part])
@@ -116,6 +122,29 @@ class WordEncoder:
                 parts += [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(part)]
         return parts
 
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Add the encodings of new pieces.
+
+        Most are letters with at most a few signs behind. Letters are one word to the tokenizer, and signs
+        make words of their own, so both parts are encoded once and put together. All else goes through the library.
+        """
+        ends = {piece: piece.rstrip(b".,!?;:|") for piece in pieces}
+        ends = {piece: body for piece, body in ends.items() if body != piece and body.decode().isalpha()}
+        signs = {piece[len(body):] for piece, body in ends.items()}
+        new = (pieces - ends.keys() | set(ends.values()) | signs).difference(self.pieces)
+        letters = [piece for piece in new if piece.decode().isalpha()]
+        text = b" ".join(letters).decode()
+        normal = self.library.normalizer.normalize_str(text) if self.library.normalizer else text
+        split = {piece: [word.encode().decode("latin-1").translate(self.byte_names)]
+                 for piece, word in zip(letters, normal.split(" ")) if word.isalpha()}
+        split |= {piece: self._split(piece) for piece in new - split.keys()}
+        ids = self.encode_words({word for parts in split.values() for word in parts if isinstance(word, str)})
+        for piece, parts in split.items():
+            flat = [i for part in parts for i in (ids[part] if isinstance(part, str) else (part,))]
+            self.pieces[piece] = pack(f"<{len(flat)}I", *flat)
+        for piece, body in ends.items():
+            self.pieces[piece] = self.pieces[body] + self.pieces[piece[len(body):]]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         split = [text.split() for text in texts]
@@ -123,11 +152,7 @@ class WordEncoder:
             self.pieces = {}
         if len(self.beside) > _KEPT_PIECES:
             self.beside = {}
-        new = {piece: self._split(piece) for piece in set().union(*split).difference(self.pieces)}
-        ids = self.encode_words({word for parts in new.values() for word in parts if isinstance(word, str)})
-        for piece, parts in new.items():
-            flat = [i for part in parts for i in (ids[part] if isinstance(part, str) else (part,))]
-            self.pieces[piece] = np.array(flat, "<u4").tobytes()
+        self._learn(set().union(*split).difference(self.pieces))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> str:
@@ -157,7 +182,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
         encoder = _encoder(spec)
         for batch in batches:
             ids = batch.column(0)
-            for first, last, data, offsets in text_slices(batch.column(1)):
+            for first, last, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 raw, ends = data.tobytes(), offsets.tolist()
                 packed = encoder.encode([raw[a:b] for a, b in zip(ends, ends[1:])])
                 columns = [ids.slice(first, last - first), pa.array([len(p) // 4 for p in packed], pa.int64()),

@@ -92,6 +92,6 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
                                                  ["doc_id", "n_lines", "n_dropped", "text"])
 
-    joined = texts.join(spark.read.parquet(f"{folder}/dropped"), F.col("text_key") == F.col("_key"), "left")
+    joined = texts.join(spark.read.parquet(f"{folder}/dropped").hint("merge"), F.col("text_key") == F.col("_key"), "left")
     return joined.select("doc_id", "text", "lines").mapInArrow(
         cut, f"doc_id {kind}, n_lines long, n_dropped long, text string")
