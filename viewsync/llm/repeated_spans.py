@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from viewsync.llm.text_batches import range_hashes, text_slices
 from viewsync.session import scratch_path
 
-#: Bytes of the substrings that marks are chosen from.
-_GRAM = 32
 #: Different segments of one mark, and strings, that one comparison takes on average.
 _CHUNK_SEGMENTS, _CHUNK_STRINGS = 512, 100_000
 
@@ -45,7 +43,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     """
     if len(data) < length:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
-    gram = min(_GRAM, length)
+    # Short marks would meet in many unlike texts, and long ones cut texts into many segments.
+    gram = max(1, length // 3)
     at = np.arange(len(data) - gram + 1)
     hashes, width = range_hashes(data, at, at + gram), length - gram + 1
     marks = window_minima(hashes, width)
