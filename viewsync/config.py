@@ -27,4 +27,6 @@ class ReconcileConfig:
     run_ts: dt.datetime = DEFAULT_RUN_TS
     sections: tuple[int, ...] = RECONCILED_SECTIONS
     types: tuple[int, ...] = STAGED_TYPES
+    #: Accounts to reconcile; None means all.
+    accounts: tuple[int, ...] | None = None
     extra: dict = field(default_factory=dict)

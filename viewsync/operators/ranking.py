@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewsync.operators.pairing import rank_within
-
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     salt_buckets: int = 64, salt_of: Column | None = None) -> DataFrame:
@@ -28,14 +26,19 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def lower_median(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Exact lower median (smallest v with at least half the values at most v) per group.
+    """Exact lower median (smallest v with at least half the values at most v) per group, of whole seconds.
 
-    Uses the distributed rank: the value at rank ``ceil(n / 2)``.
+    Rows are counted per value first. Counts per day of difference show which day holds the median, and
+    only that day's values are put in order, so no task sees all rows of a group or many equal values.
     """
-    ranked = rank_within(df.select(*group, value), group, [F.col(value)], name="_rank")
-    sizes = df.groupBy(*group).agg(F.count("*").alias("_n"))
-    sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group], "_n")
-    cond = [ranked[c].eqNullSafe(sizes[f"_s_{c}"]) for c in group]
-    joined = ranked.join(sizes, cond) if cond else ranked.join(sizes, F.lit(True))
-    return (joined.filter(F.col("_rank") == F.ceil(F.col("_n") / 2))
+    per_value = df.groupBy(*group, value).agg(F.count("*").alias("_n")).withColumn("_day", F.floor(F.col(value) / 86400))
+    per_day = per_value.groupBy(*group, "_day").agg(F.sum("_n").alias("_in_day"))
+    whole = Window.partitionBy(*group)
+    middle = (per_day.withColumn("_half", F.ceil(F.sum("_in_day").over(whole) / 2))
+              .withColumn("_before", F.sum("_in_day").over(whole.orderBy("_day")) - F.col("_in_day"))
+              .filter((F.col("_before") < F.col("_half")) & (F.col("_half") <= F.col("_before") + F.col("_in_day")))
+              .select(*[F.col(c).alias(f"_m_{c}") for c in [*group, "_day"]], (F.col("_half") - F.col("_before")).alias("_place")))
+    same = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in [*group, "_day"]]
+    return (per_value.join(middle, same).withColumn("_upto", F.sum("_n").over(whole.orderBy(value)))
+            .filter((F.col("_upto") >= F.col("_place")) & (F.col("_upto") - F.col("_n") < F.col("_place")))
             .select(*group, F.col(value).alias(name)))

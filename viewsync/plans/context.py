@@ -25,11 +25,16 @@ class Pass:
     """One pass of the reconciliation over the tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, config: ReconcileConfig | None = None,
-                 store: StepStore | None = None, tables: Tables | None = None):
+                 store: StepStore | None = None, tables: Tables | None = None, store_landed: bool = True):
+        """``store_landed=False`` suits jobs that read the remote tables once: only the columns they use are landed."""
         self.spark = spark
         self.config = config or ReconcileConfig()
         self.tables = tables or Tables(spark, root)
         self.store = store or StepStore(spark, scratch_path(spark, "pass"))
+        self.store_landed = store_landed
+
+    def _landed(self, name: str, build) -> DataFrame:
+        return self.store.get_or_put(name, build) if self.store_landed else build()
 
     # ---- remote side -------------------------------------------------------------------
     @cached_property
@@ -39,18 +44,18 @@ class Pass:
     @cached_property
     def page_plays(self) -> DataFrame:
         """Plays decoded from landed pages, decoded once per pass."""
-        return self.store.get_or_put("page_plays", lambda: self.decoded.plays)
+        return self._landed("page_plays", lambda: self.decoded.plays)
 
     @cached_property
     def remote_movies(self) -> DataFrame:
         existing = self.tables.overrides.get("remote_movies")
-        return self.store.get_or_put("remote_movies", lambda: remote.land_movies(
+        return self._landed("remote_movies", lambda: remote.land_movies(
             self.tables.movie_history, self.page_plays, self.config.run_ts, existing))
 
     @cached_property
     def remote_episodes(self) -> DataFrame:
         existing = self.tables.overrides.get("remote_episodes")
-        return self.store.get_or_put("remote_episodes", lambda: remote.land_episodes(
+        return self._landed("remote_episodes", lambda: remote.land_episodes(
             self.tables.episode_history, self.page_plays, self.config.run_ts, existing))
 
     @cached_property
@@ -146,8 +151,9 @@ class Pass:
 
     @cached_property
     def backfilled(self) -> DataFrame:
-        taken = (self.tables.library_views.select("id").unionByName(self.tables.staged_views.select("id"))
-                 .unionByName(self.prior_pairs.select(F.col("local_id").alias("id"))))
+        everyone = self.tables.whole
+        taken = (everyone.library_views.select("id").unionByName(everyone.staged_views.select("id"))
+                 .unionByName(everyone.prior_pairs.select(F.col("local_id").alias("id"))))
         return self.store.get_or_put("backfilled", lambda: backfill.backfill_views(
             self.catalog_matches, taken, self.config.run_ts))
 

@@ -24,7 +24,7 @@ def device_offset_model(spark: SparkSession, root: str) -> DataFrame:
 def match_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Every timed candidate scored by a model trained on accepted and rejected candidates."""
     p = Pass(spark, root)
-    scored, metrics = models.train_match_scorer(p.candidates, p.new_pairs)
+    scored, metrics = models.train_match_scorer(p.candidates, p.all_pairs)
     return scored.withColumn("heldout_auc", F.lit(metrics["heldout_auc"])).withColumn(
         "heldout_accuracy", F.lit(metrics["heldout_accuracy"]))
 

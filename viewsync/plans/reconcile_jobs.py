@@ -21,7 +21,9 @@ from viewsync.functions import parse_watched_at as parse_text
 from viewsync.operators import backfill, linking, pairing, repair
 from viewsync.plans.context import Pass
 from viewsync.schemas import REMOTE_EPISODE_COLUMNS, REMOTE_MOVIE_COLUMNS
+from viewsync.session import scratch_path
 from viewsync.sources import local, pages, remote
+from viewsync.sources.sinks import write_snapshot
 from viewsync.sources.tables import Tables
 
 
@@ -73,8 +75,11 @@ def parse_watched_at(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_remote_batch(spark: SparkSession, root: str,
                        cutoff: dt.datetime = dt.datetime(2024, 7, 1),
-                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge the movie plays received at or after ``cutoff`` into the table landed before it."""
+                       run_ts: dt.datetime = DEFAULT_RUN_TS, table_dir: str | None = None) -> DataFrame:
+    """Merge the movie plays received at or after ``cutoff`` into the table landed before it.
+
+    The merged table is written as the next snapshot under ``table_dir`` and read back from there.
+    """
     t = Tables(spark, root)
     cut = calendar.timegm(cutoff.timetuple())
     received = instant_seconds("received_at")
@@ -82,7 +87,8 @@ def merge_remote_batch(spark: SparkSession, root: str,
     batch = t.movie_history.filter(received >= cut)
     existing = remote.land_movies(before, None, cutoff)
     merged = remote.land_movies(batch, None, run_ts, existing=existing)
-    return merged.select("id", "account_id", "title", "watched_at", "date_added")
+    stored = spark.read.parquet(write_snapshot(merged, table_dir or scratch_path(spark, "remote_movies")))
+    return stored.select("id", "account_id", "title", "watched_at", "date_added")
 
 
 def stage_local_views(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewsync.config import DEFAULT_TZ
 from viewsync.functions import parse_watched_at, to_local_time
-from viewsync.operators import reports
+from viewsync.operators import pairing, reports
 from viewsync.operators.graph import connected_components
 from viewsync.plans.context import Pass
 from viewsync.sources.local import in_scope
@@ -18,17 +18,17 @@ from viewsync.session import scratch_path
 
 def title_play_counts(spark: SparkSession, root: str) -> DataFrame:
     """Remote plays and distinct viewers per title."""
-    return reports.title_play_counts(Pass(spark, root).remote_with_kind())
+    return reports.title_play_counts(Pass(spark, root, store_landed=False).remote_with_kind())
 
 
 def top_titles_per_account(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each account's ``k`` most-played titles."""
-    return reports.top_titles_per_account(Pass(spark, root).remote_with_kind(), k)
+    return reports.top_titles_per_account(Pass(spark, root, store_landed=False).remote_with_kind(), k)
 
 
 def rewatch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Titles an account watched more than once."""
-    return reports.rewatch_counts(Pass(spark, root).remote_with_kind())
+    return reports.rewatch_counts(Pass(spark, root, store_landed=False).remote_with_kind())
 
 
 def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def title_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def local_only_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with local plays but no remote history (never pruned)."""
-    p = Pass(spark, root)
+    p = Pass(spark, root, store_landed=False)
     views = p.tables.library_views
     return (views.join(p.remote_accounts, "account_id", "left_anti").groupBy("account_id")
             .agg(F.count("*").alias("local_plays"),
@@ -89,7 +89,7 @@ def local_only_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def account_scope(spark: SparkSession, root: str) -> DataFrame:
     """Per account: remote and local log sizes and whether pruning may touch it."""
-    p = Pass(spark, root)
+    p = Pass(spark, root, store_landed=False)
     r = p.remote_plays.groupBy("account_id").agg(F.count("*").alias("remote_plays"))
     r = r.select("account_id", "remote_plays", F.lit(0).cast("bigint").alias("local_plays"),
                  F.lit(0).cast("bigint").alias("in_scope_local"))
@@ -106,12 +106,12 @@ def account_scope(spark: SparkSession, root: str) -> DataFrame:
 
 def show_progress(spark: SparkSession, root: str) -> DataFrame:
     """Per account and show: plays, distinct regular episodes, first and last watch."""
-    return reports.show_progress(Pass(spark, root).remote_episodes)
+    return reports.show_progress(Pass(spark, root, store_landed=False).remote_episodes)
 
 
 def daily_activity(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Plays per account and local calendar day, remote beside local."""
-    p = Pass(spark, root)
+    p = Pass(spark, root, store_landed=False)
     return reports.daily_activity(p.remote_plays, p.tables.library_views, tz)
 
 
@@ -223,3 +223,20 @@ def pair_audit(spark: SparkSession, root: str) -> DataFrame:
     return (j.select("remote_id", "local_id", "account_id", lm.alias("local_missing"),
                      rm.alias("remote_missing"), F.coalesce(mismatch, F.lit(False)).alias("account_mismatch"))
             .filter(F.col("local_missing") | F.col("remote_missing") | F.col("account_mismatch")))
+
+
+def pair_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs that only the runs so far, or only one full run on the same plays, would choose."""
+    p = Pass(spark, root)
+    full = pairing.pair_greedy(p.candidates, p.prior_pairs.filter(F.lit(False)),
+                               StepStore(spark, scratch_path(spark, "full-pairing")))
+    sides = (p.all_pairs.select("account_id", "local_id", "remote_id", F.lit("incremental").alias("chosen_by"))
+             .unionByName(full.select("account_id", "local_id", "remote_id", F.lit("full").alias("chosen_by"))))
+    once = (sides.groupBy("local_id", "remote_id").agg(
+        F.min("account_id").alias("account_id"), F.min("chosen_by").alias("chosen_by"), F.count("*").alias("n"))
+        .filter("n = 1"))
+    stored = p.prior_pairs.select("local_id", "remote_id", F.lit(True).alias("stored"))
+    known = p.candidates.select("local_id", "remote_id", "time_diff")
+    return (once.join(stored, ["local_id", "remote_id"], "left").join(known, ["local_id", "remote_id"], "left")
+            .select("account_id", "local_id", "remote_id", "chosen_by", F.coalesce("stored", F.lit(False)).alias("stored"),
+                    F.col("time_diff").cast("bigint").alias("time_diff")))

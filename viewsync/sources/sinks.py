@@ -48,20 +48,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def list_snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Finished snapshot folders ``v<NNNNNN>`` under ``root``, oldest first."""
+def _snapshot_folders(spark: SparkSession, root: str) -> list[str]:
+    """Snapshot folders ``v<NNNNNN>`` under ``root``, unfinished ones included, oldest first."""
     if not path_exists(spark, root):
         return []
     fs, p = _fs(spark, root)
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    return [f"{root.rstrip('/')}/{n}" for n in names
-            if n.startswith("v") and is_complete(spark, f"{root.rstrip('/')}/{n}")]
+    return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("v")]
+
+
+def list_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Finished snapshot folders under ``root``, oldest first."""
+    return [folder for folder in _snapshot_folders(spark, root) if is_complete(spark, folder)]
 
 
 def write_snapshot(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next snapshot of the table at ``root``; returns its folder."""
+    """Write ``df`` as the next snapshot of the table at ``root``; returns its folder.
+
+    A number that a crashed write took is not used again.
+    """
     spark = df.sparkSession
-    existing = list_snapshots(spark, root)
+    existing = _snapshot_folders(spark, root)
     number = int(existing[-1].rsplit("/v", 1)[1]) + 1 if existing else 1
     path = f"{root.rstrip('/')}/v{number:06d}"
     write_table(df, path)

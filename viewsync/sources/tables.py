@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewsync import schemas
 
@@ -21,6 +22,8 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.overrides = dict(overrides or {})
+        #: The tables of all accounts, where these hold some accounts only.
+        self.whole = self
 
     def has(self, name: str) -> bool:
         return name in self.overrides
@@ -29,6 +32,17 @@ class Tables:
         """The same tables with some replaced by DataFrames (for example a later snapshot)."""
         return Tables(self.spark, self.root, {**self.overrides, **frames})
 
+    def of_accounts(self, accounts: tuple[int, ...]) -> "Tables":
+        """The same tables with the rows of ``accounts`` only; what all share stays whole.
+
+        So do pairs, since a stored pair can hold the play of another account, which must not pair twice.
+        """
+        names = {"movie_history", "episode_history", "history_pages", "library_views", "staged_views",
+                 "item_settings"} | (self.overrides.keys() & {"remote_movies", "remote_episodes"})
+        chosen = self.with_overrides(**{n: self.read(n).filter(F.col("account_id").isin(*accounts)) for n in names})
+        chosen.whole = self
+        return chosen
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
