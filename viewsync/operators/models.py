@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewsync.config import LINKABLE_AGENTS
-from viewsync.functions import guid_agent, guid_key
+from viewsync.config import GUID_PREFIX_LENGTH, LINKABLE_AGENTS
+from viewsync.functions import guid_agent, guid_key, join_parts
 from viewsync.operators.ranking import lower_median
 
 
@@ -99,51 +99,38 @@ AGENT_PREFERENCE = {"thetvdb:": 0, "themoviedb:": 1, "imdb:": 2}
 def guid_repairs(unlinkable: DataFrame, catalog: DataFrame, remote_movies: DataFrame) -> DataFrame:
     """Linkable guids for plays whose guid agent links nothing.
 
-    Episodes: the show's other catalog episodes that do carry a linkable guid
-    give the agent and show id; the suggestion is that show id with the play's
-    season and episode. Movies: remote movie plays with exactly one IMDB id for
-    the play's title give ``imdb://<id>``. Ambiguous titles get no suggestion.
+    Episodes get the id that the show's other catalog episodes carry, with the play's own season and
+    episode. Movies get the IMDB id of the remote plays with the same title. A title that stands for
+    several ids, or a play without season or episode number, gets no suggestion. Suggestions have the
+    prefix and query tail that most catalog guids have, so that catalog search finds them too.
     """
     agent = guid_agent("guid")
-    rank = F.lit(9)
+    linkable = catalog.filter(F.coalesce(agent.isin(*LINKABLE_AGENTS), F.lit(False)))
+    shape = (linkable.filter(F.instr("guid", "?") > 0)
+             .groupBy(F.substring("guid", 1, GUID_PREFIX_LENGTH).alias("prefix"),
+                      F.substring_index("guid", "?", -1).alias("tail"))
+             .count().orderBy(F.desc("count"), "prefix", "tail").first())
+    prefix, tail = (shape["prefix"], shape["tail"]) if shape else ("com.medialib.agent.", "lang=en")
+
+    def suggest(hits: DataFrame, key, source: str) -> DataFrame:
+        return hits.select(F.col("id").alias("local_id"), "account_id", "guid",
+                           F.concat(F.lit(prefix), F.col("_agent"), F.lit("//"), key, F.lit(f"?{tail}"))
+                           .alias("suggested_guid"), F.lit(source).alias("source")
+                           ).filter(F.col("suggested_guid").isNotNull())
+
+    rank = F.lit(len(AGENT_PREFERENCE))
     for name, value in AGENT_PREFERENCE.items():
         rank = F.when(agent == name, F.lit(value)).otherwise(rank)
-    siblings = (catalog.filter((F.col("metadata_type") == 4)
-                               & F.coalesce(agent.isin(*LINKABLE_AGENTS), F.lit(False)))
-                .select(_norm("grandparent_title").alias("_show"),
-                        F.struct(rank.alias("rank"),
-                                 (F.instr("guid", "?") == 0).alias("no_tail"),
-                                 F.concat(F.substring_index("guid", "//", 1), F.lit("//")).alias("head"),
-                                 F.split(guid_key("guid"), "/")[0].alias("show_id"),
-                                 F.when(F.instr("guid", "?") > 0,
-                                        F.concat(F.lit("?"), F.substring_index("guid", "?", -1)))
-                                 .otherwise(F.lit("")).alias("tail")).alias("s"))
-                .groupBy("_show").agg(F.min("s").alias("s")))
-    episodes = unlinkable.filter(F.col("metadata_type") == 4).withColumn(
-        "_show", _norm("grandparent_title"))
-    episode_hits = episodes.join(siblings, "_show").select(
-        F.col("id").alias("local_id"), "account_id", "guid",
-        F.concat(F.col("s.head"), F.col("s.show_id"), F.lit("/"), F.col("parent_index").cast("string"),
-                 F.lit("/"), F.col("index").cast("string"), F.col("s.tail")).alias("suggested_guid"),
-        F.lit("show_siblings").alias("source"))
-    template = (catalog.filter(F.coalesce(agent.isin(*LINKABLE_AGENTS), F.lit(False)))
-                .select(F.substring_index("guid", "//", 1).alias("_before"),
-                        F.when(F.instr("guid", "?") > 0,
-                               F.concat(F.lit("?"), F.substring_index("guid", "?", -1)))
-                        .otherwise(F.lit("")).alias("_tail"))
-                .select(F.expr("substring(_before, 1, length(_before) - length(substring_index(_before, '.', -1)))")
-                        .alias("_prefix"), "_tail")
-                .agg(F.min(F.struct("_prefix", "_tail")).alias("t")).first()["t"])
-    titles = (remote_movies.filter(F.col("imdb").isNotNull() & F.col("title").isNotNull())
-              .groupBy(_norm("title").alias("_title"))
-              .agg(F.countDistinct("imdb").alias("_ids"), F.min("imdb").alias("_imdb"))
-              .filter(F.col("_ids") == 1))
+    shows = (linkable.filter(F.col("metadata_type") == 4)
+             .groupBy(_norm("grandparent_title").alias("_show"), rank.alias("_rank"), agent.alias("_agent"))
+             .agg(F.min(F.split(guid_key("guid"), "/")[0]).alias("_id"),
+                  F.max(F.split(guid_key("guid"), "/")[0]).alias("_other"))
+             .groupBy("_show").agg(F.min(F.struct("_rank", "_agent", "_id", "_other")).alias("_s"))
+             .select("_show", "_s.*").filter("_id = _other"))
+    episodes = unlinkable.filter(F.col("metadata_type") == 4).withColumn("_show", _norm("grandparent_title"))
+    titles = (remote_movies.filter(F.col("imdb").isNotNull()).groupBy(_norm("title").alias("_title"))
+              .agg(F.min("imdb").alias("_id"), F.max("imdb").alias("_other")).filter("_id = _other")
+              .withColumn("_agent", F.lit("imdb:")))
     movies = unlinkable.filter(F.col("metadata_type") == 1).withColumn("_title", _norm("title"))
-    if template is None:
-        return episode_hits
-    movie_hits = (movies.join(titles, "_title")
-                  .select(F.col("id").alias("local_id"), "account_id", "guid",
-                          F.concat(F.lit(template["_prefix"]), F.lit("imdb://"), F.col("_imdb"),
-                                   F.lit(template["_tail"])).alias("suggested_guid"),
-                          F.lit("remote_title").alias("source")))
-    return episode_hits.unionByName(movie_hits)
+    return (suggest(episodes.join(shows, "_show"), join_parts("_id", "parent_index", "index"), "show_siblings")
+            .unionByName(suggest(movies.join(titles, "_title"), F.col("_id"), "remote_title")))

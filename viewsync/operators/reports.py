@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewsync.functions import instant_seconds, time_diff, to_local_time, wall_seconds
+from viewsync.config import LINKABLE_AGENTS
+from viewsync.functions import time_diff, to_local_time, wall_seconds
+from viewsync.operators.linking import keyed_local, remote_aliases
 from viewsync.operators.ranking import lower_median, top_k_per_group
 from viewsync.sources.local import in_scope
 
@@ -178,12 +180,12 @@ def drift_by_device(pairs_with_device: DataFrame) -> DataFrame:
 
 
 def late_arrivals(first_copies: DataFrame, late_seconds: int = 604800) -> DataFrame:
-    lag = instant_seconds("received_at") - wall_seconds("watched_at")
+    lag = F.unix_micros("received_at") - wall_seconds("watched_at") * 1000000
     p = first_copies.filter(F.col("watched_at").isNotNull()).withColumn("_lag", lag)
     return (p.groupBy("account_id", F.trunc(F.to_date("watched_at"), "month").alias("month"))
             .agg(F.count("*").alias("plays"),
-                 F.sum((F.col("_lag") > late_seconds).cast("int")).cast("bigint").alias("late"),
-                 F.floor(F.max("_lag") / 86400).cast("bigint").alias("max_lag_days")))
+                 F.sum((F.col("_lag") > late_seconds * 1000000).cast("int")).cast("bigint").alias("late"),
+                 F.floor(F.max("_lag") / 86400000000).cast("bigint").alias("max_lag_days")))
 
 
 def page_gaps(pages: DataFrame) -> DataFrame:
@@ -229,3 +231,41 @@ def sample_per_account(pairs: DataFrame, k: int = 20, seed: int = 0) -> DataFram
     top = top_k_per_group(keyed, ["account_id"], [F.col("_key"), F.col("local_id")], k,
                           salt_of=F.pmod(F.col("_key"), F.lit(64)))
     return top.select("account_id", "local_id", "remote_id", "time_diff")
+
+
+def remote_only_titles(movies: DataFrame, episodes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Titles an account watched remotely that no catalog item's guid links to.
+
+    ``same_name`` tells whether an item that can't link (unknown agent) bears the title's name.
+    """
+    none = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("int")
+    names = ["title", "show_title", "season", "episode"]
+    plays = (movies.select("account_id", "id", F.lit("movie").alias("kind"), F.col("trakt").alias("title_id"), "title",
+                           *[c.alias(n) for c, n in zip(none, names[1:])], "watched_at")
+             .unionByName(episodes.select("account_id", "id", F.lit("episode").alias("kind"),
+                                          F.col("episode_trakt").alias("title_id"), F.col("episode_title").alias("title"),
+                                          *names[1:], "watched_at"))
+             .filter(F.col("title_id").isNotNull()))
+    linking = F.coalesce(F.col("agent").isin(*LINKABLE_AGENTS), F.lit(False))
+    items = keyed_local(catalog)
+    held = (remote_aliases(movies, episodes)
+            .join(items.filter(linking).select("agent", "join_key"), ["agent", "join_key"], "left_semi")
+            .select(F.col("remote_id").alias("id"), "kind").distinct().withColumn("_held", F.lit(True)))
+    titles = (plays.join(held, ["id", "kind"], "left").groupBy("account_id", "kind", "title_id")
+              .agg(F.count("*").alias("plays"), F.max("watched_at").alias("last_watched"), F.count("_held").alias("_held"),
+                   F.max_by(F.struct(*names), F.struct("watched_at", "id")).alias("_latest"))
+              .filter("_held = 0").select("*", "_latest.*"))
+
+    movie = F.col("kind") == "movie"
+    item_names = items.filter(~linking).select(
+        F.when(F.col("metadata_type") == 1, F.lit("movie")).otherwise(F.lit("episode")).alias("kind"),
+        "title", "grandparent_title", "parent_index", "index").select(
+        "kind", F.when(movie, F.col("title")).otherwise(F.col("grandparent_title")).alias("_name"),
+        F.when(movie, F.lit(0)).otherwise(F.col("parent_index")).alias("_season"),
+        F.when(movie, F.lit(0)).otherwise(F.col("index")).alias("_episode")).distinct().withColumn("_same", F.lit(True))
+    named = (titles.withColumn("_name", F.when(movie, F.col("title")).otherwise(F.col("show_title")))
+             .withColumn("_season", F.when(movie, F.lit(0)).otherwise(F.col("season")))
+             .withColumn("_episode", F.when(movie, F.lit(0)).otherwise(F.col("episode"))))
+    return named.join(item_names, ["kind", "_name", "_season", "_episode"], "left").select(
+        "account_id", "kind", "title_id", *names, "plays", "last_watched",
+        F.coalesce("_same", F.lit(False)).alias("same_name"))

@@ -31,6 +31,12 @@ def rewatch_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.rewatch_counts(Pass(spark, root, store_landed=False).remote_with_kind())
 
 
+def remote_only_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles watched remotely that the library catalog lacks, per account."""
+    p = Pass(spark, root)
+    return reports.remote_only_titles(p.remote_movies, p.remote_episodes, p.catalog)
+
+
 def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct titles per account."""
     return reports.approx_distinct_titles(Pass(spark, root).remote_with_kind())
