@@ -1,128 +1,20 @@
-"""Rejecting documents by simple text statistics and by the perplexity of their characters.
+"""Rejecting documents by simple text statistics and by the perplexity of their words.
 
-A modified Kneser-Ney trigram model is counted over the whole corpus. It works on characters
-folded to a small alphabet, so its size is bounded whatever the corpus holds. Documents whose
-perplexity lies outside the band of their language are rejected.
+Perplexities come from the other documents of the corpus (see :mod:`viewsync.llm.word_model`). Documents
+whose perplexity lies outside the band of their language are rejected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewsync.llm.text_batches import lower_ascii, mix, range_hashes, text_slices, words
+from viewsync.llm import word_model
+from viewsync.llm.text_batches import mix, range_hashes, text_slices, words
 from viewsync.session import scratch_path
 
-#: Size of the alphabet: ASCII letters and signs have their own symbol, other characters share 16 by hash.
-SYMBOLS = 64
-_SIGNS = b" abcdefghijklmnopqrstuvwxyz.,;:!?'\"()-_#*$%&|<>/=+@"
-
-
-def _alphabet() -> np.ndarray:
-    table = np.full(128, len(_SIGNS) % 48, np.uint8)  # rare control characters
-    table[list(_SIGNS[:47])] = np.arange(47)
-    table[list(_SIGNS[47:])] = 46
-    table[list(b"\t\n\r\x0b\x0c")] = 0
-    table[48:58] = 47  # digits
-    return table
-
-
-_ALPHABET = _alphabet()
-
-
-def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The folded characters of the texts, and their offsets."""
-    first = (data & 0xC0) != 0x80
-    at = np.flatnonzero(first)
-    lead = lower_ascii(data[at])
-    after = np.append(data, 0)[at + 1]
-    folded = np.where(lead < 128, _ALPHABET[lead & 127], 48 + ((lead * 7 + after) & 15)).astype(np.int64)
-    return folded, np.searchsorted(at, offsets)
-
-
-def _trigrams(folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all trigrams inside the texts, and each text's offsets among them."""
-    if len(folded) < 3:
-        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    codes = (folded[:-2] * SYMBOLS + folded[1:-1]) * SYMBOLS + folded[2:]
-    inside = np.ones(len(codes), bool)
-    for back in (1, 2):
-        crossing = offsets[1:-1] - back
-        inside[crossing[(crossing >= 0) & (crossing < len(codes))]] = False
-    kept = np.concatenate([[0], np.cumsum(inside)])
-    return codes[inside], kept[np.minimum(offsets, len(codes))]
-
-
-def count_trigrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often every trigram occurs in the corpus: ``code``, ``n``, at most ``SYMBOLS ** 3`` rows."""
-
-    def run(batches):
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                total += np.bincount(_trigrams(*symbols(data, offsets))[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class TrigramModel:
-    """Sorted codes of the trigrams seen with their log probabilities, and for the rest the bigram part.
-
-    ``backoff[u, v]`` is the log weight left to unseen continuations of ``uv``, ``lower[v, w]`` the log
-    probability of ``w`` behind ``v`` alone.
-    """
-
-    codes: np.ndarray
-    log_probs: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
-
-    def table(self) -> np.ndarray:
-        """Log probability of every trigram by its code."""
-        full = (self.backoff[:, :, None] + self.lower[None, :, :]).ravel()
-        full[self.codes] = self.log_probs
-        return full
-
-
-def _discounted(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One order of modified Kneser-Ney: probabilities over the last axis, and the weight left to ``lower``.
-
-    Counts of one, two and more are lowered by amounts estimated from how many n-grams occur one
-    to four times; where too few do, one half is taken.
-    """
-    n1, n2, n3, n4 = (float((counts == k).sum()) for k in (1, 2, 3, 4))
-    discounts = np.full(4, 0.5)
-    discounts[0] = 0
-    if min(n1, n2, n3, n4) > 0:
-        ratio = n1 / (n1 + 2 * n2)
-        discounts[1:] = np.clip([1 - 2 * ratio * n2 / n1, 2 - 3 * ratio * n3 / n2, 3 - 4 * ratio * n4 / n3], 0.05,
-                                [0.95, 1.95, 2.95])
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    left = np.where(total > 0, taken.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return (counts - taken) / np.maximum(total, 1) + left * lower, left[..., 0]
-
-
-def fit_trigrams(codes: np.ndarray, counts: np.ndarray) -> TrigramModel:
-    """Modified Kneser-Ney from corpus counts; lower orders count distinct contexts, not occurrences."""
-    full = np.zeros(SYMBOLS**3, np.int64)
-    full[codes] = counts
-    full = full.reshape((SYMBOLS,) * 3)
-    pairs = (full > 0).sum(0)
-    singles, _ = _discounted((pairs > 0).sum(0), np.full(SYMBOLS, 1 / SYMBOLS))
-    lower, _ = _discounted(pairs, singles)
-    probs, left = _discounted(full, lower)
-    seen = np.flatnonzero(full)
-    return TrigramModel(seen, np.log(probs.ravel()[seen]), np.log(np.maximum(left, 1e-9)), np.log(lower))
-
-
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(flags)])
     return sums[offsets[1:]] - sums[offsets[:-1]]
@@ -178,6 +70,42 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     }
 
 
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Bytes of text whose words are held together.
+_BLOCK_BYTES = 8 << 20
+
+
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``doc_id``, ``lang``, the counts of :func:`text_statistics` ``log_perplexity`` and ``chance``, its standard error."""
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "quality_rules")
+    kinds = [docs.schema[c].dataType.simpleString() for c in (id_col, lang_col)]
+    carried = ["doc_id", "lang", *_COUNTS]
+
+    def run(batches):
+        for batch in batches:
+            for first, last, data, offsets in text_slices(batch.column(2), _BLOCK_BYTES):
+                found = text_statistics(data, offsets)
+                for texts, block in word_model.blocks(data, offsets):
+                    columns = [batch.column(c).take(pa.array(first + texts)) for c in (0, 1)]
+                    columns += [pa.array(found[n][texts].astype(np.int64)) for n in _COUNTS]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array([x], t) for x, t in zip(block, [pa.int64()] * 2 + [pa.binary()] * 3)),
+                         pa.array([int(found["n_words"][texts].sum())]),
+                         *(pa.ListArray.from_arrays([0, len(texts)], c) for c in columns)],
+                        [*block_names, "n_block_words", *carried])
+
+    block_names = [c.split()[0] for c in word_model.BLOCK.split(", ")]
+    lists = ", ".join(f"{n} array<{k}>" for n, k in zip(carried, [*kinds, *["long"] * len(_COUNTS)]))
+    (docs.select(id_col, lang_col, text_col).mapInArrow(run, f"{word_model.BLOCK}, n_block_words long, {lists}")
+     .write.parquet(f"{folder}/blocks"))
+    scored = word_model.score_blocks(spark.read.parquet(f"{folder}/blocks"), folder, carried)
+    (scored.select(F.explode(F.arrays_zip(*carried, "surprise", "chance")).alias("row"))
+     .select(*(F.col(f"row.{c}").alias(c) for c in carried), F.col("row.surprise").alias("log_perplexity"),
+             F.col("row.chance").alias("chance"))
+     .write.parquet(f"{folder}/scores"))
+    return spark.read.parquet(f"{folder}/scores")
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           fence: float = 4.0) -> DataFrame:
     """Apply the rules; one row per row of ``docs``.
@@ -186,41 +114,16 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     over 20 % of the words in repeated windows), ``log_perplexity`` and ``kept``. The band of a language
     reaches from its lower quartile of log perplexity, less ``fence`` times the distance between the
     quartiles, to the upper quartile plus as much; it is wider for short texts by ``fence`` standard
-    errors of their own mean. Null texts are empty; texts under three characters
-    have no perplexity and fail for their words. Null is a language of its own.
+    errors of their own mean. Null texts are empty; texts without
+    words to judge have no perplexity. Null is a language of its own.
     """
-    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "quality_rules")
-    counted = count_trigrams(docs, text_col).toPandas()
-    model = fit_trigrams(counted["code"].to_numpy(np.int64), counted["n"].to_numpy(np.int64))
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-    def run(batches):
-        table = model.table()
-        for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(2)):
-                found = text_statistics(data, offsets)
-                codes, ends = _trigrams(*symbols(data, offsets))
-                grams = np.diff(ends)
-                each, size = -table[codes], np.maximum(grams, 1)
-                surprise = _per_text(each, ends) / size
-                chance = np.sqrt(np.maximum(_per_text(each**2, ends) / size - surprise**2, 0) / size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(first, last - first) for c in (0, 1)]
-                    + [pa.array(found[n].astype(np.int64)) for n in names]
-                    + [pa.array(x, mask=grams == 0) for x in (surprise, chance)],
-                    ["doc_id", "lang", *names, "log_perplexity", "_chance"])
-
-    kinds = [docs.schema[c].dataType.simpleString() for c in (id_col, lang_col)]
-    (docs.select(id_col, lang_col, text_col)
-     .mapInArrow(run, f"doc_id {kinds[0]}, lang {kinds[1]}, " + ", ".join(f"{n} long" for n in names)
-                 + ", log_perplexity double, _chance double").write.parquet(folder))
-    rows = spark.read.parquet(folder)
+    rows = measure(docs, id_col, text_col, lang_col)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     bands = (rows.groupBy(F.col("lang").alias("_lang")).agg(quartiles.alias("q"))
              .select("_lang", F.col("q")[0].alias("_low"), F.col("q")[1].alias("_high")))
-    reach = (F.col("_high") - F.col("_low") + F.col("_chance")) * fence
+    reach = (F.col("_high") - F.col("_low") + F.col("chance")) * fence
     inside = F.col("log_perplexity").between(F.col("_low") - reach, F.col("_high") + reach)
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     return (rows.join(bands, F.col("lang").eqNullSafe(F.col("_lang"))).withColumn("base_failed", failed)
-            .select("doc_id", *names, "base_failed", "log_perplexity",
+            .select("doc_id", *_COUNTS, "base_failed", "log_perplexity",
                     (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")))
