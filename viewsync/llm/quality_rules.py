@@ -71,6 +71,8 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Standard deviations from the median to a quartile of a normal distribution.
+_QUARTILE = 0.6745
 #: Bytes of text whose words are held together.
 _BLOCK_BYTES = 8 << 20
 
@@ -107,23 +109,24 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          fence: float = 4.0) -> DataFrame:
+          below: float = 4.0, above: float = 2.0) -> DataFrame:
     """Apply the rules; one row per row of ``docs``.
 
     Returns ``doc_id``, the counts of :func:`text_statistics`, ``base_failed`` (under 10 words, or
     over 20 % of the words in repeated windows), ``log_perplexity`` and ``kept``. The band of a language
-    reaches from its lower quartile of log perplexity, less ``fence`` times the distance between the
-    quartiles, to the upper quartile plus as much; it is wider for short texts by ``fence`` standard
-    errors of their own mean. Null texts are empty; texts without
-    words to judge have no perplexity. Null is a language of its own.
+    is drawn around the median log perplexity of its texts that pass the base rules. Each side has its own
+    spread, the standard deviation that its quartile stands for, joined with the standard error of the
+    text's own mean. The band reaches ``below`` and ``above`` spreads: texts that share much with others score low
+    without being junk, so the lower limit is the wider one. Null texts are empty; texts without
+    words to judge have no perplexity, which rejects nothing. Null is a language of its own.
     """
-    rows = measure(docs, id_col, text_col, lang_col)
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
-    bands = (rows.groupBy(F.col("lang").alias("_lang")).agg(quartiles.alias("q"))
-             .select("_lang", F.col("q")[0].alias("_low"), F.col("q")[1].alias("_high")))
-    reach = (F.col("_high") - F.col("_low") + F.col("chance")) * fence
-    inside = F.col("log_perplexity").between(F.col("_low") - reach, F.col("_high") + reach)
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
-    return (rows.join(bands, F.col("lang").eqNullSafe(F.col("_lang"))).withColumn("base_failed", failed)
-            .select("doc_id", *_COUNTS, "base_failed", "log_perplexity",
-                    (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")))
+    rows = measure(docs, id_col, text_col, lang_col).withColumn("base_failed", failed)
+    quartiles = F.percentile_approx(F.when(~failed, F.col("log_perplexity")), [0.25, 0.5, 0.75], 10_000)
+    bands = rows.groupBy(F.col("lang").alias("_lang")).agg(quartiles.alias("q"))
+    first, middle, last = (F.col("q")[k] for k in range(3))
+    low = middle - F.hypot((middle - first) / _QUARTILE, F.col("chance")) * below
+    high = middle + F.hypot((last - middle) / _QUARTILE, F.col("chance")) * above
+    inside = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(True))
+    return (rows.join(bands, F.col("lang").eqNullSafe(F.col("_lang")))
+            .select("doc_id", *_COUNTS, "base_failed", "log_perplexity", (~F.col("base_failed") & inside).alias("kept")))
