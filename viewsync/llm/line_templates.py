@@ -3,7 +3,8 @@
 Lines are sorted into leaves by their number of words and their leading words. Within a leaf, the
 texts are counted that have a word at a position. Positions where a line's word is much rarer than
 its commonest one are the variable fields of its template, as are words with digits; the other
-words are fixed. A template is boilerplate if it recurs in enough texts for its fixed words.
+words are fixed. A template is boilerplate if it recurs in enough texts for its fixed words, and
+far more often than these words would meet by chance.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ _DEPTH = 2
 _FULL_WORDS = 6
 #: Fewest fixed words of a template.
 _LEAST_WORDS = 3
+#: How many times as often as by chance a template must recur.
+_ABOVE_CHANCE = 10
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -78,7 +81,7 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_texts: int = 5) -> DataFrame:
     """Remove the lines whose template recurs in at least ``min_texts`` different texts.
 
-    Templates with few fixed words need more texts.
+    Templates with few fixed words need more texts, and common words more than chance would bring together.
 
     Returns, per row of ``docs``, ``doc_id``, ``n_lines``, ``n_dropped`` and ``text``, what is left. Exact copies
     of a text count once. Lines without a word stay. Null texts are empty and have no lines.
@@ -112,7 +115,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hits = spark.read.parquet(f"{folder}/hits")
     recurring = hits.groupBy(F.col("template").alias("_template")).agg(
         F.count("*").alias("n"), F.max("fixed").alias("fixed"), F.max("chance").alias("chance"))
-    recurring = recurring.filter((F.col("n") >= min_texts) & (F.col("n") * F.col("fixed") >= min_texts * _FULL_WORDS))
+    recurring = recurring.filter((F.col("n") >= min_texts) & (F.col("n") * F.col("fixed") >= min_texts * _FULL_WORDS)
+                                 & (F.col("n") >= F.col("chance") * _ABOVE_CHANCE))
     recurring.select("_template").write.parquet(f"{folder}/recurring")
     (hits.join(spark.read.parquet(f"{folder}/recurring"), F.col("template") == F.col("_template"))
      .groupBy(F.col("text_key").alias("_key")).agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
