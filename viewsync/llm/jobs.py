@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewsync.llm import bpe, chat_format, exact_dedup, line_templates, near_dedup, quality_classifier, quality_rules, repeated_spans, secret_scan, source_mix
+from viewsync.llm import bpe, chat_format, exact_dedup, line_templates, near_dedup, page_text, quality_classifier, quality_rules, repeated_spans, secret_scan, source_mix
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +70,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def template_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that follow a template which recurs across them."""
     return line_templates.drop_template_lines(_documents(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and what else its site repeats."""
+    return page_text.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
