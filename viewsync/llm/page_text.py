@@ -14,6 +14,7 @@ from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ class _Page(HTMLParser):
         if element.tag in _SILENT or (beside and not block):
             del self.texts[element.texts:], self.subtrees[element.subtrees:]
             del self.run[element.run if self.flushes == element.flushes else 0:]
-        elif len(self.texts) > element.texts and (beside or not (element.article or within)):
+        elif len(self.texts) > element.texts and element.tag not in _ENDS and (beside or not (element.article or within)):
             self.subtrees.append((int.from_bytes(digest, "little", signed=True), element.texts, len(self.texts), beside))
         if not beside:
             parent.article |= element.article
@@ -133,7 +134,7 @@ class _Page(HTMLParser):
 def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
     """The texts of a page's blocks in order, and the subtrees that hold text which may not be main text.
 
-    A subtree is its hash, the number of its first text, the number behind its last one, and whether it is
+    Entries of lists and tables are no subtrees of their own. A subtree is its hash, the number of its first text, the number behind its last one, and whether it is
     beside the article by what its markup says. Subtrees of an article are only named if they are.
     A tag or comment that the page breaks off in is no text.
     """
@@ -163,13 +164,13 @@ def without(texts: list[str], ranges: list[tuple[int, int]]) -> list[str]:
 
 def _template(pages: DataFrame, min_pages: int) -> DataFrame:
     """Per ``page_key``, the ranges of texts in subtrees that at least ``min_pages`` different pages of its host have."""
-    found = pages.filter("host IS NOT NULL").select("page_key", "host", F.explode("subtrees").alias("s")).select(
-        "page_key", F.xxhash64("host", "s.hash").alias("subtree"), "s.first", "s.end").distinct()
-    common = (found.select("page_key", "subtree").distinct().groupBy("subtree").agg(F.count("*").alias("n"))
-              .filter(F.col("n") >= min_pages))
+    own = F.transform("subtrees", lambda s: F.struct(F.xxhash64("host", s.hash).alias("subtree"), s.first.alias("first"), s.end.alias("end")))
+    pages = pages.select("page_key", own.alias("subtrees"))
+    common = (pages.select(F.explode(F.array_distinct("subtrees.subtree")).alias("subtree"))
+              .groupBy("subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
     # A third of all pages can share a subtree, so each of its rows meets one of several copies of the count.
     common = common.select("subtree", F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))).alias("copy"))
-    found = found.withColumn("copy", F.pmod("page_key", F.lit(_COPIES)).cast("int"))
+    found = pages.select("page_key", F.pmod("page_key", F.lit(_COPIES)).cast("int").alias("copy"), F.inline("subtrees"))
     return found.join(common, ["subtree", "copy"]).groupBy("page_key").agg(F.collect_set(F.struct("first", "end")).alias("template"))
 
 
@@ -188,27 +189,36 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def read(batches):
         for batch in batches:
-            texts, subtrees = zip(*map(read_page, batch.column("html").to_pylist())) if len(batch) else ((), ())
-            subtrees = [[dict(zip(("hash", "first", "end", "beside"), s)) for s in page] for page in subtrees]
+            rows = []
+            for html, host in zip(batch.column("html").to_pylist(), batch.column("host").to_pylist()):
+                texts, subtrees = read_page(html)
+                packed = "\n".join(texts).encode("utf-8", "replace")
+                key = hashlib.blake2b(f"{host} {subtrees} ".encode() + packed, digest_size=8).digest()
+                rows.append((int.from_bytes(key, "little", signed=True), zstandard.compress(packed),
+                             [dict(zip(_SUBTREE.names, s)) for s in subtrees]))
+            columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(texts, pa.list_(pa.string())),
-                 pa.array(subtrees, pa.list_(_SUBTREE))], ["page_id", "url", "host", "texts", "subtrees"])
+                [*(batch.column(c) for c in ("page_id", "url", "host")),
+                 *map(pa.array, columns, (pa.int64(), pa.binary(), pa.list_(_SUBTREE)))],
+                ["page_id", "url", "host", "page_key", "packed", "subtrees"])
 
-    (pages.mapInArrow(read, f"page_id {kind}, url string, host string, texts array<string>, "
-                            "subtrees array<struct<hash:long,first:int,end:int,beside:boolean>>")
-     .withColumn("page_key", F.xxhash64("host", "texts", "subtrees")).write.parquet(f"{folder}/pages"))
-    read_pages = spark.read.parquet(f"{folder}/pages")
-    _template(read_pages, min_pages).write.parquet(f"{folder}/template")
+    # Reading pages twice costs less than storing or shuffling their texts once more.
+    read_pages = pages.mapInArrow(read, f"page_id {kind}, url string, host string, page_key long, packed binary, "
+                                        "subtrees array<struct<hash:long,first:int,end:int,beside:boolean>>")
+    (read_pages.filter("host IS NOT NULL").select("page_key", "host", "subtrees").dropDuplicates(["page_key"])
+     .write.parquet(f"{folder}/subtrees"))
+    _template(spark.read.parquet(f"{folder}/subtrees"), min_pages).write.parquet(f"{folder}/template")
 
     def clean(batches):
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("texts", "template")))
-            found = ["\n\n".join(without(texts, [(r["first"], r["end"]) for r in ranges])) for texts, ranges in rows]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("packed", "template")))
+            found = ["\n\n".join(without(zstandard.decompress(packed).decode().split("\n"), [(r["first"], r["end"]) for r in ranges]))
+                     for packed, ranges in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
     beside = F.expr("transform(filter(subtrees, s -> s.beside), s -> struct(s.first, s.end))")
-    return (read_pages.join(spark.read.parquet(f"{folder}/template"), "page_key", "left")
-            .select("page_id", "url", "texts", F.concat(beside, F.coalesce("template", F.array())).alias("template"))
+    return (read_pages.join(spark.read.parquet(f"{folder}/template").hint("merge"), "page_key", "left")
+            .select("page_id", "url", "packed", F.concat(beside, F.coalesce("template", F.array())).alias("template"))
             .mapInArrow(clean, f"page_id {kind}, url string, text string, n_chars long"))
