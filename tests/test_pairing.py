@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import uuid
 
 from hypothesis import HealthCheck, given, settings
@@ -11,101 +13,143 @@ from pyspark.sql import functions as F
 from viewsync.operators import pairing
 from viewsync.operators.graph import connected_components
 from viewsync.operators.ranking import lower_median, top_k_per_group
+from viewsync.operators.title_walk import LOCAL, REMOTE, pair_title
 from viewsync.session import scratch_path
 from viewsync.sources.sinks import StepStore
 
-CAND_SCHEMA = ("account_id bigint, local_id bigint, remote_id bigint, web_id string, season int, "
-               "episode int, time_diff bigint")
-PAIR_SCHEMA = "account_id bigint, local_id bigint, remote_id bigint, date_added timestamp_ntz"
+START = dt.datetime(2024, 1, 10, 12)
+LOCAL_SCHEMA = "account_id bigint, agent string, join_key string, local_id bigint, local_time timestamp_ntz"
+REMOTE_SCHEMA = ("account_id bigint, agent string, join_key string, remote_id bigint, web_id string, season int, "
+                 "episode int, remote_time timestamp_ntz")
+PAIR_SCHEMA = "account_id bigint, local_id bigint, remote_id bigint"
 
 
 def _store(spark):
     return StepStore(spark, scratch_path(spark, f"test-{uuid.uuid4().hex[:8]}"))
 
 
-def walk(rows, prior=()):
-    """The sequential definition: sort by the visit order, accept when both ids are free."""
-    used_l = {p[1] for p in prior}
-    used_r = {p[2] for p in prior}
-    rows = [r for r in rows if r[6] is not None and r[1] not in used_l and r[2] not in used_r]
+def walk(local, remote, prior=(), exact_only=False):
+    """The sequential definition: sort all candidates by the visit order, accept when both ids are free."""
+    used_l, used_r = {p[1] for p in prior}, {p[2] for p in prior}
+    rows = [(l[3], r[3], r[4].lower(), r[5], r[6], r[7] - l[4]) for l in local for r in remote
+            if l[:3] == r[:3] and l[4] is not None and r[7] is not None]
 
-    def key(r):
-        _, lid, rid, web, season, episode, diff = r
-        return (diff != 0, web is not None, (web or "").lower(), season is not None, season or 0,
-                episode is not None, episode or 0, abs(diff), lid, rid)
+    def key(row):
+        lid, rid, web, season, episode, diff = row
+        return diff != 0, web, season is not None, season or 0, episode is not None, episode or 0, abs(diff), lid, rid
 
     out = set()
-    for r in sorted(rows, key=key):
-        if r[1] not in used_l and r[2] not in used_r:
-            used_l.add(r[1])
-            used_r.add(r[2])
-            out.add((r[1], r[2]))
+    for row in sorted(rows, key=key):
+        if row[0] not in used_l and row[1] not in used_r and not (exact_only and row[5]):
+            used_l.add(row[0])
+            used_r.add(row[1])
+            out.add((row[0], row[1], row[5]))
     return out
 
 
-def greedy(spark, rows, prior=()):
-    cands = spark.createDataFrame(rows, CAND_SCHEMA)
-    prior_df = spark.createDataFrame([(p[0], p[1], p[2], None) for p in prior], PAIR_SCHEMA)
-    pairs = pairing.pair_greedy(cands, prior_df, _store(spark))
-    return {(r.local_id, r.remote_id) for r in pairs.collect()}
+def at(seconds):
+    return None if seconds is None else START + dt.timedelta(seconds=seconds)
+
+
+def frames(spark, local, remote, prior=()):
+    return (spark.createDataFrame([(*row[:4], at(row[4])) for row in local], LOCAL_SCHEMA),
+            spark.createDataFrame([(*row[:7], at(row[7])) for row in remote], REMOTE_SCHEMA),
+            spark.createDataFrame(list(prior), PAIR_SCHEMA))
+
+
+def pairs(spark, local, remote, prior=(), exact_only=False):
+    found = pairing.pair_plays(*frames(spark, local, remote, prior), _store(spark), exact_only).collect()
+    assert all(r.account_id == 1 + r.local_id // 100 and r.exact == (r.time_diff == 0) for r in found)
+    return {(r.local_id, r.remote_id, r.time_diff) for r in found}
+
+
+def imdb(play, seconds):
+    """A local play of the movie tt1, known by its IMDB id."""
+    return 1, "imdb:", "tt1", play, seconds
+
+
+def tmdb(play, seconds):
+    return 1, "themoviedb:", "9", play, seconds
+
+
+def movie(play, seconds):
+    """A remote play of tt1, under both of its ids."""
+    return [(1, "imdb:", "tt1", play, "tt1", None, None, seconds), (1, "themoviedb:", "9", play, "9", None, None, seconds)]
 
 
 def test_greedy_is_not_optimal(spark):
     # Local A 12:00, B 12:10; remote 1 12:06, 2 12:17: B-1 is nearest, then A-2.
-    rows = [(1, 10, 1, "tt1", None, None, 360), (1, 10, 2, "tt1", None, None, 1020),
-            (1, 11, 1, "tt1", None, None, -240), (1, 11, 2, "tt1", None, None, 420)]
-    assert greedy(spark, rows) == {(11, 1), (10, 2)}
+    assert pairs(spark, [imdb(10, 0), imdb(11, 600)], movie(1, 360) + movie(2, 1020)) == {(11, 1, -240), (10, 2, 1020)}
 
 
 def test_identifier_order_beats_distance(spark):
     # Remote 1 is reachable by IMDB 'tt1' (A, 60 s away) and TMDB '9' (B, 3 h away).
-    rows = [(1, 10, 1, "tt1", None, None, -60), (1, 11, 1, "9", None, None, -10800)]
-    assert greedy(spark, rows) == {(11, 1)}
+    assert pairs(spark, [imdb(10, 60), tmdb(11, 10800)], movie(1, 0)) == {(11, 1, -10800)}
 
 
 def test_exact_beats_identifier_order(spark):
-    rows = [(1, 10, 1, "tt1", None, None, 0), (1, 11, 1, "9", None, None, -10800)]
-    assert greedy(spark, rows) == {(10, 1)}
+    assert pairs(spark, [imdb(10, 0), tmdb(11, 10800)], movie(1, 0)) == {(10, 1, 0)}
 
 
 def test_exact_ties_break_by_ids(spark):
-    rows = [(1, l, r, "tt1", None, None, 0) for l in (10, 11) for r in (1, 2)]
-    assert greedy(spark, rows) == {(10, 1), (11, 2)}
+    assert pairs(spark, [imdb(11, 0), imdb(10, 0)], movie(2, 0) + movie(1, 0)) == {(10, 1, 0), (11, 2, 0)}
 
 
 def test_prior_pairs_are_permanent(spark):
-    rows = [(1, 11, 1, "tt1", None, None, 0), (1, 10, 2, "tt1", None, None, 5)]
-    assert greedy(spark, rows, prior=[(1, 10, 1)]) == set()
+    local, remote = [imdb(11, 0), imdb(10, 0)], movie(1, 0)
+    assert pairs(spark, local, remote, prior=[(1, 10, 1)]) == set()
+    assert pairs(spark, local, remote + movie(2, 5), prior=[(1, 10, 1)]) == {(11, 2, 5)}
 
 
 def test_no_distance_limit(spark):
     three_years = 3 * 365 * 86400
-    assert greedy(spark, [(1, 10, 1, "tt1", None, None, three_years)]) == {(10, 1)}
+    assert pairs(spark, [imdb(10, 0)], movie(1, three_years)) == {(10, 1, three_years)}
 
 
-candidate_rows = st.lists(
-    st.tuples(st.integers(1, 2), st.integers(1, 8), st.integers(1, 8),
-              st.sampled_from(["tt1", "TT1", "9", "10", None]), st.sampled_from([None, 1, 2]),
-              st.sampled_from([None, 1]), st.one_of(st.none(), st.integers(-5, 5))),
-    min_size=1, max_size=30)
-
-
-def _unique_pairs(rows):
-    seen, out = set(), []
-    for r in rows:
-        # ids never cross accounts: make local and remote ids account-specific
-        r = (r[0], r[0] * 100 + r[1], r[0] * 100 + r[2], *r[3:])
-        if (r[1], r[2]) not in seen:
-            seen.add((r[1], r[2]))
-            out.append(r)
-    return out
+KEYS = [("themoviedb:", "1/2/3", "1", 2, 3), ("thetvdb:", "1/2/3", "1", 2, 3), ("thetvdb:", "70/2/3", "70", 2, 3),
+        ("themoviedb:", "1", "1", None, None), ("imdb:", "tt1", "TT1", None, None)]
+times = st.one_of(st.none(), st.integers(0, 40))
+local_rows = st.lists(st.tuples(st.integers(1, 2), st.sampled_from(KEYS), times), min_size=1, max_size=14)
+remote_rows = st.lists(st.tuples(st.integers(1, 2), st.sets(st.sampled_from(KEYS), min_size=1, max_size=3), times), min_size=1, max_size=14)
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(candidate_rows)
-def test_rounds_equal_sequential_walk(spark, rows):
-    rows = _unique_pairs(rows)
-    assert greedy(spark, rows) == walk(rows)
+@given(local_rows, remote_rows, st.booleans())
+def test_pairs_equal_sequential_walk(spark, local, remote, exact_only):
+    # Remote plays with any mix of keys tie several titles together.
+    local = [(a, key[0], key[1], a * 100 - 100 + k, t) for k, (a, key, t) in enumerate(local)]
+    remote = [(a, key[0], key[1], k, *key[2:], t) for k, (a, keys, t) in enumerate(remote) for key in keys]
+    assert pairs(spark, local, remote, exact_only=exact_only) == walk(local, remote, exact_only=exact_only)
+
+
+def test_title_walk_equals_sequential_walk():
+    for seed in range(3000):
+        rng = random.Random(seed)
+        local = [(1, *rng.choice(KEYS)[:2], k, rng.randint(0, 30)) for k in range(rng.randint(0, 10))]
+        remote = [(1, key[0], key[1], k, *key[2:], t) for k in range(rng.randint(0, 10)) for t in [rng.randint(0, 30)]
+                  for key in rng.sample(KEYS, 2)]
+        plays = [(LOCAL, row[:3], None, row[4], row[3]) for row in local]
+        plays += [(REMOTE, r[:3], (r[4].lower(), r[5] is not None, r[5], r[6]), r[7], r[3]) for r in remote]
+        assert set(pair_title(plays)) == walk(local, remote)
+
+
+def test_often_played_title_needs_no_more_jobs(spark):
+    """Gaps that shrink are the worst case: each pair only becomes the nearest once the one before is taken."""
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for n in (10, 1000):
+        local = [imdb(k, 3 * (n - k) * (n - k)) for k in range(n)]
+        remote = [row for k in range(n) for row in movie(k, 3 * (n - k) * (n - k) + n - k)]
+        spark.sparkContext.setJobGroup(f"plays-{n}", "pairing")
+        found = pairing.pair_plays(*frames(spark, local, remote), _store(spark)).count()
+        jobs.append(len(tracker.getJobIdsForGroup(f"plays-{n}")))
+        assert found == n
+    assert jobs[1] <= jobs[0]
+
+
+def test_open_candidates_are_counted_from_plays(spark):
+    local, remote, prior = frames(spark, [imdb(1, 0), imdb(2, 5), imdb(3, None), tmdb(4, 1), (2, "imdb:", "tt1", 5, 0)],
+                                  movie(1, 3) + movie(2, 9) + movie(3, None) + movie(4, 2), [(1, 1, 4)])
+    assert [tuple(r) for r in pairing.count_open(local, remote, prior).collect()] == [(1, 4)]
 
 
 def test_rank_within_spans_partitions(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from viewsync.config import DEFAULT_RUN_TS, RECONCILED_SECTIONS
 from viewsync.functions import episode_key, movie_key, ntz_literal
+from viewsync.operators.linking import linked_remote
 from viewsync.operators.pairing import rank_within
 
 # Agents whose names can precede '://' in a search key, longest first.
@@ -39,11 +40,9 @@ def keyed_events(movies: DataFrame, episodes: DataFrame) -> DataFrame:
     return m.unionByName(e)
 
 
-def find_missing_plays(keyed: DataFrame, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Keyed remote plays with no pair and no unpaired local candidate (any time_diff)."""
-    blocking = (candidates.filter(F.col("remote_id").isNotNull())
-                .join(pairs.select("local_id"), "local_id", "left_anti")
-                .select("remote_id").distinct())
+def find_missing_plays(keyed: DataFrame, pairs: DataFrame, local: DataFrame, remote: DataFrame) -> DataFrame:
+    """Keyed remote plays with no pair and no unpaired ``local`` play of their title, with or without a time."""
+    blocking = linked_remote(local.join(pairs.select("local_id"), "local_id", "left_anti"), remote)
     return (keyed.join(pairs.select("remote_id"), "remote_id", "left_anti")
             .join(blocking, "remote_id", "left_anti"))
 

@@ -15,6 +15,10 @@ from viewsync.config import DEFAULT_TZ, LINKABLE_AGENTS
 from viewsync.functions import ascii_lower, guid_agent, guid_key, join_parts, time_diff, to_local_time
 
 
+#: What a local and a remote play of one title have in common.
+LINK = ["account_id", "agent", "join_key"]
+
+
 def _alias(agent: str, system: str, key, web_id, season, episode, kind: str):
     return F.struct(F.lit(agent).alias("agent"), F.lit(system).alias("id_system"),
                     ascii_lower(key).alias("join_key"), web_id.cast("string").alias("web_id"),
@@ -61,6 +65,30 @@ def keyed_local(views: DataFrame) -> DataFrame:
         "join_key", ascii_lower(guid_key("guid")))
 
 
+def local_plays(views: DataFrame) -> DataFrame:
+    """Local plays by the key that names their title: one side of all candidates."""
+    return keyed_local(views).select("account_id", "agent", "join_key", F.col("id").alias("local_id"),
+                                     F.col("viewed_at").alias("local_time"))
+
+
+def remote_plays(movies: DataFrame, episodes: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Remote plays by every key that names their title, on the wall clock of ``tz``: the other side."""
+    return remote_aliases(movies, episodes).select("account_id", "agent", "join_key", "remote_id", "web_id", "season", "episode",
+                                                   to_local_time("watched_at", tz).alias("remote_time"))
+
+
+def paired_candidates(pairs: DataFrame, local: DataFrame, remote: DataFrame) -> DataFrame:
+    """The candidates that ``pairs`` hold, found by their ids; pairs of plays that don't link give none."""
+    ids = pairs.select("local_id", "remote_id")
+    linked = ids.join(local, "local_id").join(remote, ["remote_id", "account_id", "agent", "join_key"])
+    return linked.withColumn("time_diff", time_diff(F.col("local_time"), F.col("remote_time")))
+
+
+def linked_remote(local: DataFrame, remote: DataFrame) -> DataFrame:
+    """The ids of remote plays that at least one of the ``local`` plays links to."""
+    return remote.join(local.select(*LINK).distinct(), LINK, "left_semi").select("remote_id").distinct()
+
+
 def _link(views: DataFrame, aliases: DataFrame, how: str) -> DataFrame:
     local = keyed_local(views).withColumnRenamed("id", "local_id")
     return local.join(aliases, ["account_id", "agent", "join_key"], how)

@@ -1,22 +1,24 @@
 """One-to-one pairing of local and remote plays.
 
-The pairing is defined as a sequential walk: sort candidates by a total order
-and accept a candidate when neither its local nor its remote play was taken
-earlier. That walk is inherently sequential, but its result equals the fixed
-point of a parallel rule (Blelloch, Fineman and Shun, SPAA 2012): in every
-round accept each candidate that ranks first among the remaining candidates of
-*both* its local id and its remote id, then drop every candidate touching an
-accepted id. Each round is two partial aggregations (``min`` of the order key
-per id) and two anti joins, so a popular title or a large account never lands
-in a single task. Rounds are written to a step store, which cuts lineage and
-lets a stopped run resume with the same result.
+The pairing is defined as a sequential walk: sort all candidates by a total order and accept one when
+neither its local nor its remote play was taken earlier. Candidates of different titles never compete,
+so each title is walked on its own, in one pass over its plays. What is shuffled and held are the plays
+of both logs, never their combinations.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewsync.functions import wall_seconds
+from viewsync.operators.graph import connected_components
+from viewsync.operators.linking import LINK
+from viewsync.operators.title_walk import LOCAL, REMOTE, pair_title
 from viewsync.sources.sinks import StepStore
 
 
@@ -25,68 +27,86 @@ def _nulls_first(name: str, c: Column, default) -> list[tuple[str, Column]]:
     return [(f"{name}_set", c.isNotNull().cast("int")), (name, F.coalesce(c, F.lit(default)))]
 
 
-def candidate_order(exact_first: bool, by_distance: bool) -> list[tuple[str, Column]]:
-    """The visit order of the pairing walk, as non-NULL sort fields.
+def candidate_order() -> list[tuple[str, Column]]:
+    """The order in which the walk visits candidates of unequal times, as non-NULL sort fields.
 
-    Exact candidates first (``time_diff = 0``), then ``web_id`` as lower-case
-    text, season, episode, absolute time difference, and the two ids as the
+    ``web_id`` as lower-case text, season, episode, absolute time difference, and the two ids as the
     final tie-break, all ascending with NULLs first.
     """
-    fields: list[tuple[str, Column]] = []
-    if exact_first:
-        fields.append(("drifted", (F.col("time_diff") != 0).cast("int")))
-    fields += _nulls_first("web", F.lower(F.col("web_id")), "")
-    fields += _nulls_first("season", F.col("season"), 0)
-    fields += _nulls_first("episode", F.col("episode"), 0)
-    if by_distance:
-        fields.append(("distance", F.abs(F.col("time_diff"))))
-    fields += [("local_id", F.col("local_id")), ("remote_id", F.col("remote_id"))]
-    return fields
-
-
-def _keyed(candidates: DataFrame, order: list[tuple[str, Column]]) -> DataFrame:
-    payload = [F.col("account_id"), F.col("time_diff")]
-    key = F.struct(*[c.alias(n) for n, c in order], *payload)
-    return candidates.select("local_id", "remote_id", key.alias("k"))
-
-
-def _mutual_best(cur: DataFrame) -> DataFrame:
-    """Candidates ranking first for both their local and their remote id."""
-    best_local = cur.groupBy("local_id").agg(F.min("k").alias("_kl")).select(
-        "local_id", F.col("_kl.remote_id").alias("remote_id"))
-    best_remote = cur.groupBy("remote_id").agg(F.min("k").alias("k")).select(
-        F.col("k.local_id").alias("local_id"), "remote_id", "k")
-    return best_local.join(best_remote, ["local_id", "remote_id"])
-
-
-def _drop_touching(cur: DataFrame, accepted: DataFrame) -> DataFrame:
-    return (cur.join(accepted.select("local_id"), "local_id", "left_anti")
-            .join(accepted.select("remote_id"), "remote_id", "left_anti"))
+    return [*_nulls_first("web", F.lower(F.col("web_id")), ""), *_nulls_first("season", F.col("season"), 0),
+            *_nulls_first("episode", F.col("episode"), 0), ("distance", F.abs(F.col("time_diff"))),
+            ("local_id", F.col("local_id")), ("remote_id", F.col("remote_id"))]
 
 
-def greedy_pairs(candidates: DataFrame, order: list[tuple[str, Column]], store: StepStore) -> DataFrame:
-    """Accepted pairs of the sequential walk over ``candidates`` in ``order``.
+def title_keys(remote: DataFrame, store: StepStore) -> DataFrame:
+    """Which keys name the same title: each ``key`` that shares a play with another one, and its ``title``.
 
-    ``candidates`` needs ``account_id, local_id, remote_id, time_diff`` and the columns ``order``
-    reads. Rounds run until no candidate is left; each accepts at least the first one, so they end.
-    Returns ``account_id, local_id, remote_id, time_diff, round``.
+    Most titles have two keys that no other key shares a play with, and need no search. Only the rest is
+    searched for connected components.
     """
-    cur = store.get_or_put("round-000-remaining", lambda: _keyed(candidates, order))
-    accepted_parts = []
-    while not cur.isEmpty():
-        r = len(accepted_parts) + 1
-        acc = store.get_or_put(f"round-{r:03d}-accepted", lambda c=cur: _mutual_best(c))
-        accepted_parts.append(acc.withColumn("round", F.lit(r)))
-        cur = store.get_or_put(f"round-{r:03d}-remaining",
-                               lambda c=cur, a=acc: _drop_touching(c, a))
-    if not accepted_parts:
-        return candidates.sparkSession.createDataFrame(
-            [], "account_id bigint, local_id bigint, remote_id bigint, time_diff bigint, round int")
-    out = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("k.account_id").alias("account_id"), "local_id", "remote_id",
-                      F.col("k.time_diff").alias("time_diff"), "round")
+    plays = remote.groupBy("remote_id").agg(F.collect_set("key").alias("keys")).filter(F.size("keys") > 1)
+    links = store.get_or_put("key-links", lambda: plays.select(
+        F.array_min("keys").alias("a"), F.explode("keys").alias("b")).filter("a != b").distinct())
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = ends.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
+    others = ends.select(F.col("a").alias("b"), F.col("n").alias("others"))
+    alone = (F.col("n") == 1) & (F.col("others") == 1)
+    titles = store.get_or_put("titles", lambda: ends.join(others, "b").select(
+        F.col("a").alias("key"), F.when(alone, F.least("a", "b")).alias("title")))
+    wide = titles.filter("title IS NULL").select(F.col("key").alias("node"))
+    if wide.isEmpty():
+        return titles
+    links = links.join(wide.select(F.col("node").alias("a")), "a", "left_semi")
+    found = connected_components(wide, links, StepStore(store.spark, f"{store.root}/wide-titles"))
+    return titles.filter("title IS NOT NULL").unionByName(found.select(F.col("node").alias("key"), F.col("component").alias("title")))
+
+
+def pair_plays(local: DataFrame, remote: DataFrame, pairs: DataFrame, store: StepStore, exact_only: bool = False) -> DataFrame:
+    """The pairs that the walk over all candidates accepts, in one pass over the plays of each title.
+
+    ``local`` has ``account_id, agent, join_key, local_id, local_time``; ``remote`` has, for each key that
+    names a play, the same columns and ``web_id, season, episode``. Plays in ``pairs`` and plays without a
+    time don't pair. Returns ``account_id, local_id, remote_id, time_diff`` and ``exact``; with
+    ``exact_only``, only plays of equal times pair. Steps are kept in ``store``, so a stopped run resumes.
+    """
+    key = F.xxhash64("account_id", "agent", "join_key").alias("key")
+    name = F.struct("account_id", "agent", "join_key").alias("name")
+    local = (local.filter("local_time IS NOT NULL").join(pairs.select("local_id"), "local_id", "left_anti")
+             .select(key, name, F.lit(LOCAL).alias("side"), F.lit(None).cast("string").alias("web_id"), F.lit(None).cast("int").alias("season"),
+                     F.lit(None).cast("int").alias("episode"), wall_seconds("local_time").alias("time"), F.col("local_id").alias("id")))
+    remote = remote.filter("remote_time IS NOT NULL").join(pairs.select("remote_id"), "remote_id", "left_anti")
+    titles = title_keys(remote.select("remote_id", key), store)
+    remote = remote.select(key, name, F.lit(REMOTE).alias("side"), F.lower("web_id").alias("web_id"), "season", "episode",
+                           wall_seconds("remote_time").alias("time"), F.col("remote_id").alias("id"))
+    plays = (local.unionByName(remote).join(titles, "key", "left").withColumn("title", F.coalesce("title", "key"))
+             .select("title", "side", "name.*", "web_id", "season", "episode", "time", "id"))
+
+    def walk(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found = []
+        for _, group in groupby(rows, itemgetter(0)):
+            accounts = {}
+
+            def listed():
+                for _, side, account, agent, join_key, web, season, episode, time, play in group:
+                    if side == LOCAL:
+                        accounts[play] = account
+                    yield side, (account, agent, join_key), (web, season is not None, season, episode), time, play
+
+            found += [(accounts[a], a, b, diff) for a, b, diff in pair_title(listed(), exact_only)]
+            if len(found) >= 10_000:
+                yield _pair_batch(found)
+                found = []
+        yield _pair_batch(found)
+
+    found = (plays.repartition("title").sortWithinPartitions("title")
+             .mapInArrow(walk, "account_id long, local_id long, remote_id long, time_diff long"))
+    return store.get_or_put("pairs", lambda: found).withColumn("exact", F.col("time_diff") == 0)
+
+
+def _pair_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((), (), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["account_id", "local_id", "remote_id", "time_diff"])
 
 
 def without_prior(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -95,21 +115,6 @@ def without_prior(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
             .join(pairs.select("remote_id").distinct(), "remote_id", "left_anti"))
 
 
-def pair_exact(candidates: DataFrame, prior: DataFrame, store: StepStore) -> DataFrame:
-    """Pairs among candidates whose times agree to the second."""
-    exact = without_prior(candidates.filter(F.col("time_diff") == 0), prior)
-    pairs = greedy_pairs(exact, candidate_order(exact_first=False, by_distance=False), store)
-    return pairs.select("account_id", "local_id", "remote_id")
-
-
-def pair_greedy(candidates: DataFrame, prior: DataFrame, store: StepStore) -> DataFrame:
-    """Pairs of the full walk: exact times first, then nearest time within each title."""
-    open_ = without_prior(candidates.filter(F.col("time_diff").isNotNull()), prior)
-    pairs = greedy_pairs(open_, candidate_order(exact_first=True, by_distance=True), store)
-    return pairs.select("account_id", "local_id", "remote_id", "time_diff",
-                        (F.col("time_diff") == 0).alias("exact"), "round")
-
-
 def open_candidates(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Candidates that can still pair: known time difference, both ids free."""
     return without_prior(candidates.filter(F.col("time_diff").isNotNull()), pairs).select(
@@ -117,6 +122,14 @@ def open_candidates(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
         "remote_time", "time_diff")
 
 
+def count_open(local: DataFrame, remote: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per account, the number ``n`` of ``open_candidates``, from the free plays of each title."""
+    free_local = local.filter("local_time IS NOT NULL").join(pairs.select("local_id"), "local_id", "left_anti")
+    free_remote = remote.filter("remote_time IS NOT NULL").join(pairs.select("remote_id"), "remote_id", "left_anti")
+    sizes = free_local.groupBy(*LINK).agg(F.count("*").alias("m")).join(free_remote.groupBy(*LINK).agg(F.count("*").alias("n")), LINK)
+    return sizes.groupBy("account_id").agg(F.sum(F.col("m") * F.col("n")).alias("n"))
+
+
 def rank_within(df: DataFrame, part: list[str], order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... per ``part`` in a total ``order`` without one task per group.
@@ -147,6 +160,6 @@ def rank_within(df: DataFrame, part: list[str], order: list[Column], name: str =
 
 def rank_candidates(open_: DataFrame) -> DataFrame:
     """Each account's open candidates numbered in the order the walk visits them."""
-    order = [c for _, c in candidate_order(exact_first=False, by_distance=True)]
+    order = [c for _, c in candidate_order()]
     ranked = rank_within(open_, ["account_id"], order)
     return ranked.select("account_id", "local_id", "remote_id", "rank")

@@ -14,10 +14,9 @@ from viewsync.config import RECONCILED_SECTIONS
 from viewsync.schemas import VIEW_COLUMNS
 
 
-def time_corrections(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs whose candidate row has a non-zero time difference, with the time to write back."""
-    drifted = candidates.filter(F.col("time_diff").isNotNull() & (F.col("time_diff") != 0))
-    return drifted.join(pairs.select("local_id", "remote_id"), ["local_id", "remote_id"]).select(
+def time_corrections(paired: DataFrame) -> DataFrame:
+    """The ``paired`` candidates whose times differ, with the time to write back."""
+    return paired.filter("time_diff != 0").select(
         "account_id", "local_id", "remote_id", F.col("local_time").alias("old_viewed_at"),
         F.col("remote_time").alias("new_viewed_at"), "time_diff")
 

@@ -89,8 +89,19 @@ class Pass:
         return self._staging[1]
 
     # ---- linking and pairing -----------------------------------------------------------
+    @cached_property
+    def local_plays(self) -> DataFrame:
+        """Staged plays by title; with ``linked_plays`` they stand for all candidates."""
+        return linking.local_plays(self.staged)
+
+    @cached_property
+    def linked_plays(self) -> DataFrame:
+        """Remote plays by every key of their title."""
+        return linking.remote_plays(self.remote_movies, self.remote_episodes, self.config.tz)
+
     @cached_property
     def candidates(self) -> DataFrame:
+        """Every combination of a title's plays, for jobs that return or score combinations."""
         return self.store.get_or_put("candidates", lambda: linking.link_candidates(
             self.staged, self.remote_movies, self.remote_episodes, self.config.tz))
 
@@ -100,14 +111,14 @@ class Pass:
 
     @cached_property
     def exact_pairs(self) -> DataFrame:
-        return pairing.pair_exact(self.candidates, self.prior_pairs,
-                                  StepStore(self.spark, f"{self.store.root}/exact"))
+        return pairing.pair_plays(self.local_plays, self.linked_plays, self.prior_pairs,
+                                  StepStore(self.spark, f"{self.store.root}/exact"), exact_only=True).select(
+            "account_id", "local_id", "remote_id")
 
     @cached_property
     def new_pairs(self) -> DataFrame:
-        # Already a union of stored rounds, so it needs no extra write.
-        return pairing.pair_greedy(
-            self.candidates, self.prior_pairs, StepStore(self.spark, f"{self.store.root}/greedy"))
+        return pairing.pair_plays(self.local_plays, self.linked_plays, self.prior_pairs,
+                                  StepStore(self.spark, f"{self.store.root}/greedy"))
 
     @cached_property
     def all_pairs(self) -> DataFrame:
@@ -115,8 +126,8 @@ class Pass:
         return (self.prior_pairs.select("account_id", "local_id", "remote_id")
                 .unionByName(self.new_pairs.select("account_id", "local_id", "remote_id")))
 
-    def open_for_summary(self) -> DataFrame:
-        """Open candidates: both ids free after the exact pass, known time difference.
+    def count_open(self) -> DataFrame:
+        """Per account, how many candidates are open: both ids free after the exact pass, times known.
 
         The full walk visits every exact candidate first, in the exact pass's own
         order, so the exact pass's pairs are the walk's pairs with ``exact``.
@@ -124,7 +135,7 @@ class Pass:
         exact = self.new_pairs.filter(F.col("exact"))
         taken = self.prior_pairs.select("local_id", "remote_id").unionByName(
             exact.select("local_id", "remote_id"))
-        return pairing.open_candidates(self.candidates, taken)
+        return pairing.count_open(self.local_plays, self.linked_plays, taken)
 
     # ---- backfill ----------------------------------------------------------------------
     @cached_property
@@ -138,7 +149,7 @@ class Pass:
     @cached_property
     def missing_plays(self) -> DataFrame:
         return self.store.get_or_put("missing", lambda: backfill.find_missing_plays(
-            self.keyed_events, self.all_pairs, self.candidates))
+            self.keyed_events, self.all_pairs, self.local_plays, self.linked_plays))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -160,7 +171,8 @@ class Pass:
     # ---- repair ------------------------------------------------------------------------
     @cached_property
     def corrections(self) -> DataFrame:
-        return repair.time_corrections(self.all_pairs, self.candidates)
+        return repair.time_corrections(linking.paired_candidates(
+            self.all_pairs, self.local_plays, self.linked_plays))
 
     @cached_property
     def corrected_views(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewsync.config import DEFAULT_TZ
 from viewsync.functions import parse_watched_at, to_local_time
 from viewsync.operators import pairing, reports
+from viewsync.operators.linking import LINK, linked_remote, paired_candidates
 from viewsync.operators.graph import connected_components
 from viewsync.plans.context import Pass
 from viewsync.sources.local import in_scope
@@ -181,8 +182,8 @@ def null_time_plays(spark: SparkSession, root: str) -> DataFrame:
     p = Pass(spark, root)
     nulls = p.staged.filter(F.col("viewed_at").isNull()).select(
         F.col("id").alias("local_id"), "account_id", "guid")
-    links = (p.candidates.filter(F.col("local_time").isNull()).groupBy("local_id")
-             .agg(F.countDistinct("remote_id").alias("linked_remote")))
+    linked = p.linked_plays.groupBy(*LINK).agg(F.countDistinct("remote_id").alias("linked_remote"))
+    links = p.local_plays.filter(F.col("local_time").isNull()).join(linked, LINK).select("local_id", "linked_remote")
     return nulls.join(links, "local_id", "left").select(
         "local_id", "account_id", "guid",
         F.coalesce("linked_remote", F.lit(0)).cast("bigint").alias("linked_remote"))
@@ -205,8 +206,7 @@ def unpaired_remote_plays(spark: SparkSession, root: str) -> DataFrame:
     """Per account: remote plays, paired, unpaired, and unpaired without any candidate."""
     p = Pass(spark, root)
     paired = p.all_pairs.select(F.col("remote_id").alias("id"), F.lit(1).alias("_paired"))
-    linked = (p.candidates.filter(F.col("remote_id").isNotNull()).select(F.col("remote_id").alias("id"))
-              .distinct().withColumn("_linked", F.lit(1)))
+    linked = linked_remote(p.local_plays, p.linked_plays).select(F.col("remote_id").alias("id"), F.lit(1).alias("_linked"))
     j = p.remote_plays.join(paired, "id", "left").join(linked, "id", "left")
     unpaired = F.col("_paired").isNull()
     return j.groupBy("account_id").agg(
@@ -234,15 +234,15 @@ def pair_audit(spark: SparkSession, root: str) -> DataFrame:
 def pair_stability(spark: SparkSession, root: str) -> DataFrame:
     """Pairs that only the runs so far, or only one full run on the same plays, would choose."""
     p = Pass(spark, root)
-    full = pairing.pair_greedy(p.candidates, p.prior_pairs.filter(F.lit(False)),
-                               StepStore(spark, scratch_path(spark, "full-pairing")))
+    full = pairing.pair_plays(p.local_plays, p.linked_plays, p.prior_pairs.filter(F.lit(False)),
+                              StepStore(spark, scratch_path(spark, "full-pairing")))
     sides = (p.all_pairs.select("account_id", "local_id", "remote_id", F.lit("incremental").alias("chosen_by"))
              .unionByName(full.select("account_id", "local_id", "remote_id", F.lit("full").alias("chosen_by"))))
     once = (sides.groupBy("local_id", "remote_id").agg(
         F.min("account_id").alias("account_id"), F.min("chosen_by").alias("chosen_by"), F.count("*").alias("n"))
         .filter("n = 1"))
     stored = p.prior_pairs.select("local_id", "remote_id", F.lit(True).alias("stored"))
-    known = p.candidates.select("local_id", "remote_id", "time_diff")
+    known = paired_candidates(once, p.local_plays, p.linked_plays).select("local_id", "remote_id", "time_diff")
     return (once.join(stored, ["local_id", "remote_id"], "left").join(known, ["local_id", "remote_id"], "left")
             .select("account_id", "local_id", "remote_id", "chosen_by", F.coalesce("stored", F.lit(False)).alias("stored"),
                     F.col("time_diff").cast("bigint").alias("time_diff")))

@@ -27,37 +27,33 @@ def _get(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def _explode_elements(pages: DataFrame) -> DataFrame:
-    """Parse bodies; ``_arr`` is NULL unless the whole body is one JSON array.
+def _elements(pages: DataFrame) -> DataFrame:
+    """One row per element ``_e`` of each page that is a JSON array, and one with a ``reason`` per other page.
 
-    The parser stops behind the first value, so text after it goes unnoticed. Inside brackets such
-    text breaks the list or lengthens it, and inside an object a surplus bracket can't close the list.
+    The parser stops behind the first value, so text after it would go unnoticed. A body is therefore parsed
+    once inside a list, before its own hash: only a body that is one whole value leaves the two as they were.
     Repeated keys in a play are no reason to lose a page; the last one counts.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}")))
-    outer = F.try_variant_get(listed, "$", "array<variant>")
-    parsed = pages.withColumn("_v", F.when(named.isNotNull() & (F.size(outer) == 1), outer[0]))
-    return parsed.withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page bodies over tasks by page, since decoding them is the costly part."""
-    return pages.repartition("page_id")
+    sealed = pages.withColumn("_seal", F.sha2("body", 256)).withColumn(
+        "_list", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), "_seal", F.lit('"]'))))
+    listed = sealed.withColumn("_list", F.try_variant_get("_list", "$", "array<variant>"))
+    whole = (F.size("_list") == 2) & (F.try_variant_get(F.try_element_at("_list", F.lit(2)), "$", "string") == F.col("_seal"))
+    parsed = listed.withColumn("_v", F.when(whole, F.try_element_at("_list", F.lit(1))))
+    parsed = parsed.withColumn("_arr", F.try_variant_get("_v", "$", "array<variant>"))
+    reason = (F.when(F.col("_arr").isNotNull(), F.lit(None))
+              .when(F.trim(F.coalesce("body", F.lit(""))) == "", F.lit("empty_body"))
+              .when(F.col("_v").isNull(), F.lit("invalid_json")).otherwise(F.lit("not_an_array")))
+    # The outer form keeps the optimizer from parsing once more to filter pages before they are exploded.
+    return parsed.select("page_id", "account_id", "kind", "fetched_at", reason.alias("reason"),
+                         F.posexplode_outer("_arr").alias("position", "_e"))
 
 
 def decode_pages(pages: DataFrame) -> DecodedPages:
     """Split pages into plays (one row per element that is a play) and quarantine sets."""
-    parsed = _explode_elements(spread(pages))
-    bad_pages = parsed.filter(F.col("_arr").isNull()).select(
-        "page_id", "account_id", "kind", "fetched_at",
-        F.when(F.trim(F.coalesce("body", F.lit(""))) == "", F.lit("empty_body"))
-        .when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .otherwise(F.lit("not_an_array")).alias("reason"))
-    elements = parsed.filter(F.col("_arr").isNotNull()).select(
-        "page_id", "account_id", "kind", "fetched_at",
-        F.posexplode("_arr").alias("position", "_e"))
+    rows = _elements(pages)
+    bad_pages = rows.filter("reason IS NOT NULL").select("page_id", "account_id", "kind", "fetched_at", "reason")
+    elements = rows.filter("position IS NOT NULL").drop("reason")
     id_type = F.schema_of_variant(F.try_variant_get("_e", "$.id", "variant"))
     is_object = F.schema_of_variant("_e").startswith("OBJECT")
     is_play = is_object & (id_type == F.lit("BIGINT"))

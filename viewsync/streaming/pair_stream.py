@@ -32,12 +32,10 @@ def pair_stream(spark: SparkSession, local_plays: DataFrame, movies: DataFrame,
         if pairs_sink.written(batch_id):
             return
         fresh = fill_titles(scope_views(batch, config.sections, config.types))
-        candidates = linking.link_candidates(fresh, movies, episodes, config.tz)
         taken = prior_pairs.select("local_id", "remote_id").unionByName(
             pairs_sink.read(PAIRS_SCHEMA).select("local_id", "remote_id"))
         store = StepStore(spark, f"{sink_root}/rounds/batch={tag}-{batch_id:012d}")
-        cands = store.get_or_put("candidates", lambda: candidates)
-        pairs = pairing.pair_greedy(cands, taken, store)
+        pairs = pairing.pair_plays(linking.local_plays(fresh), linking.remote_plays(movies, episodes, config.tz), taken, store)
         pairs_sink.write(batch_id, pairs)
 
     writer = local_plays.writeStream.foreachBatch(handle).option("checkpointLocation",
