@@ -15,6 +15,7 @@ from viewsync.operators.pairing import rank_within
 from viewsync.plans.pipeline import RunResult, reconcile
 from viewsync.schemas import ITEM_SETTINGS
 from viewsync.session import scratch_path
+from viewsync.sources.releases import Releases
 from viewsync.sources.sinks import write_snapshot
 from viewsync.sources.tables import Tables
 
@@ -117,14 +118,12 @@ def create_watched_rollups(spark: SparkSession, root: str, run_dir: str | None =
     return missing.select("account_id", "guid", "view_count", "last_viewed_at")
 
 
-def reconcile_new_history(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1),
-                          run_ts: dt.datetime = DEFAULT_RUN_TS, run_dir: str | None = None) -> DataFrame:
-    """The local play log after a run at ``cutoff`` (UTC) and a later run on what arrived since.
+def _regular_runs(spark: SparkSession, root: str, cutoff: dt.datetime, run_ts: dt.datetime, run_dir: str) -> Releases:
+    """A run on what arrived before ``cutoff`` (UTC) and a later run on the rest, each published as a release.
 
     The second run starts from the tables that the first one stored and lands only new deliveries.
     """
-    run_dir = run_dir or scratch_path(spark, "regular")
-    everything = Tables(spark, root)
+    everything, releases = Tables(spark, root), Releases(spark, f"{run_dir}/releases")
     cut = calendar.timegm(cutoff.timetuple())
     arrivals = {"movie_history": "received_at", "episode_history": "received_at", "history_pages": "fetched_at"}
 
@@ -133,17 +132,36 @@ def reconcile_new_history(spark: SparkSession, root: str, cutoff: dt.datetime =
                 for name, column in arrivals.items()}
 
     first = reconcile(spark, root, f"{run_dir}/first", ReconcileConfig(run_ts=cutoff),
-                      everything.with_overrides(**arrived(False))).tables
+                      everything.with_overrides(**arrived(False)), releases=releases).tables
     stored = {name: first[name] for name in ("remote_movies", "remote_episodes", "library_views", "staged_views",
                                              "prior_pairs", "item_settings")}
-    second = reconcile(spark, root, f"{run_dir}/second", ReconcileConfig(run_ts=run_ts),
-                       everything.with_overrides(**arrived(True), **stored)).tables
+    reconcile(spark, root, f"{run_dir}/second", ReconcileConfig(run_ts=run_ts),
+              everything.with_overrides(**arrived(True), **stored), releases=releases)
+    return releases
+
 
-    original = everything.library_views.select("id", F.lit(True).alias("_original"))
+def _log_by_run(spark: SparkSession, root: str, releases: Releases) -> DataFrame:
+    """The current play log with each play's remote play and the number of the run that added it."""
+    first, now = (releases.read(release) for release in (releases.all()[0], releases.latest()))
+    original = Tables(spark, root).library_views.select("id", F.lit(True).alias("_original"))
     after_first = first["library_views"].select("id", F.lit(True).alias("_first"))
-    pairs = second["prior_pairs"].select(F.col("local_id").alias("id"), "remote_id")
+    pairs = now["prior_pairs"].select(F.col("local_id").alias("id"), "remote_id")
     added_in = F.when(F.col("_first").isNull(), F.lit(2)).when(F.col("_original").isNull(), F.lit(1))
-    return (second["library_views"].join(after_first, "id", "left").join(original, "id", "left")
+    return (now["library_views"].join(after_first, "id", "left").join(original, "id", "left")
             .join(pairs, "id", "left")
             .select("account_id", F.when(added_in.isNull(), F.col("id")).alias("local_id"), "remote_id", "guid",
                     "viewed_at", added_in.alias("backfilled_in")))
+
+
+def reconcile_new_history(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1),
+                          run_ts: dt.datetime = DEFAULT_RUN_TS, run_dir: str | None = None) -> DataFrame:
+    """The local play log after a run at ``cutoff`` (UTC) and a later run on what arrived since."""
+    return _log_by_run(spark, root, _regular_runs(spark, root, cutoff, run_ts, run_dir or scratch_path(spark, "regular")))
+
+
+def undo_last_run(spark: SparkSession, root: str, accounts: tuple[int, ...] = (1,), cutoff: dt.datetime = dt.datetime(2024, 7, 1),
+                  run_ts: dt.datetime = DEFAULT_RUN_TS, run_dir: str | None = None) -> DataFrame:
+    """The local play log once the later of two runs is undone for ``accounts``; others stay as it left them."""
+    releases = _regular_runs(spark, root, cutoff, run_ts, run_dir or scratch_path(spark, "undo"))
+    releases.undo_last_run(tuple(accounts))
+    return _log_by_run(spark, root, releases)

@@ -27,14 +27,15 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, key: list[str])
     return target.unionByName(fresh.select(*target.columns))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its form."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -52,7 +53,7 @@ def _snapshot_folders(spark: SparkSession, root: str) -> list[str]:
     """Snapshot folders ``v<NNNNNN>`` under ``root``, unfinished ones included, oldest first."""
     if not path_exists(spark, root):
         return []
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
     return [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("v")]
 
@@ -101,7 +102,7 @@ class StepStore:
         folder = f"{self.root}/{name}"
         if not path_exists(self.spark, folder):
             return []
-        fs, p = _fs(self.spark, folder)
+        fs, p = hadoop_path(self.spark, folder)
         names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
         return [f"{folder}/{n}" for n in names
                 if n.startswith("attempt-") and is_complete(self.spark, f"{folder}/{n}")]
@@ -113,6 +114,10 @@ class StepStore:
         attempts = self._attempts(name)
         return self.spark.read.parquet(attempts[0]) if attempts else None
 
+    def folder(self, name: str) -> str | None:
+        """Where the finished step ``name`` is stored."""
+        return (self._attempts(name) or [None])[0]
+
     def put(self, name: str, df: DataFrame) -> DataFrame:
         import uuid
 
