@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from viewsync import schemas
+
 from viewsync.operators import repair
-from viewsync.plans import reconcile_jobs
+from viewsync.plans import pipeline_jobs, reconcile_jobs
 from viewsync.plans.pipeline import reconcile, table_fingerprints
 from viewsync.session import scratch_path
 from viewsync.sources.local import stage_views
@@ -17,6 +22,68 @@ def _prints(tables):
     return sorted(tuple(r) for r in table_fingerprints(tables).collect())
 
 
+def _worked_inputs(spark):
+    """A made-up account 1 with five plays, and account 2, which has no remote history."""
+    def at(*parts):
+        return dt.datetime(2024, *parts)
+
+    def movie(play, watched, number):
+        return {"id": play, "account_id": 1, "watched_at": watched, "action": "watch", "received_at": at(8, 1),
+                "movie": {"title": f"Movie {number}", "year": 2000, "ids": {"trakt": number, "slug": "m", "imdb": f"tt{number}", "tmdb": number}}}
+
+    def view(play, account, guid, kind, section, viewed):
+        return {"id": play, "account_id": account, "guid": guid, "metadata_type": kind, "library_section_id": section, "viewed_at": viewed}
+
+    def rollup(number, account, guid, plays):
+        return {"id": number, "account_id": account, "guid": guid, "view_count": plays, "last_viewed_at": at(1, 1), "updated_at": at(1, 1)}
+
+    guid = "com.medialib.agent.{}?lang=en".format
+    rows = {
+        "movie_history": [movie(1, "2024-01-10T17:00:00.000Z", 1), movie(2, "2024-01-11T01:30:00.000Z", 2)],
+        "episode_history": [{"id": 3, "account_id": 1, "watched_at": "2024-07-01T00:00:00.000Z", "action": "watch", "received_at": at(8, 1),
+                             "show": {"title": "Show", "year": 2000, "ids": {"tvdb": 70}},
+                             "episode": {"season": 1, "number": 2, "title": "Two", "ids": {}}}],
+        "library_views": [
+            view(10, 1, guid("imdb://tt1"), 1, 1, at(1, 10, 12, 5)),      # five minutes late: corrected
+            view(11, 1, guid("thetvdb://70/1/2"), 4, 2, at(6, 30, 20)),   # equal on the New York clock
+            view(12, 1, guid("imdb://tt9"), 1, 1, at(2, 1)),              # never watched remotely: deleted
+            view(13, 1, guid("lastfm://x"), 10, 3, at(2, 2)),             # music stays
+            view(14, 2, guid("imdb://tt1"), 1, 1, at(2, 3))],             # an account without remote history stays
+        "library_items": [{"id": 100, "guid": guid("imdb://tt2"), "section_type": "movie", "library_section_id": 1, "metadata_type": 1,
+                           "title": "Movie 2", "added_at": at(1, 1)}],
+        "item_settings": [rollup(1, 1, guid("imdb://tt1"), 5), rollup(2, 1, guid("imdb://tt9"), 1), rollup(3, 2, guid("imdb://tt1"), None)],
+    }
+    return guid, at, Tables(spark, "").with_overrides(**{
+        name: spark.createDataFrame([tuple(row.get(f) for f in schema.names) for row in rows.get(name, [])], schema)
+        for name, schema in schemas.INPUTS.items()})
+
+
+def test_run_gives_the_tables_worked_out_by_hand(spark):
+    guid, at, tables = _worked_inputs(spark)
+    result = reconcile(spark, "", scratch_path(spark, "test-worked"), tables=tables).tables
+    views = {tuple(r) for r in result["library_views"].select("id", "account_id", "guid", "viewed_at").collect()}
+    assert views == {(10, 1, guid("imdb://tt1"), at(1, 10, 12)), (11, 1, guid("thetvdb://70/1/2"), at(6, 30, 20)),
+                     (13, 1, guid("lastfm://x"), at(2, 2)), (14, 2, guid("imdb://tt1"), at(2, 3)),
+                     (15, 1, guid("imdb://tt2"), at(1, 10, 20, 30))}  # the play that only the remote log had
+    assert {(r.remote_id, r.local_id) for r in result["prior_pairs"].collect()} == {(1, 10), (2, 15), (3, 11)}
+    assert {r.id for r in result["deleted_views"].collect()} == {12}
+    assert {r.id for r in result["staged_views"].collect()} == {10, 11, 15}
+    rollups = {tuple(r) for r in result["item_settings"].select("id", "view_count", "last_viewed_at").collect()}
+    assert rollups == {(1, 1, at(1, 10, 12)), (3, None, at(2, 3))}
+    assert {r.local_id: r.time_diff for r in result["time_corrections"].collect()}.keys() >= {10, 15}
+
+
+def test_runs_that_alternate_are_an_error(spark, monkeypatch):
+    class Run:
+        tables = {name: spark.range(1) for name in pipeline_jobs.STATE_TABLES}
+
+    states = [spark.createDataFrame([(name, 1, 1)], "table_name string, rows long, fingerprint long") for name in "aba"]
+    monkeypatch.setattr(pipeline_jobs, "reconcile", lambda *a: Run)
+    monkeypatch.setattr(pipeline_jobs, "table_fingerprints", lambda _: states.pop())
+    with pytest.raises(RuntimeError, match="run 3 returns to the tables of run 1"):
+        pipeline_jobs.reconcile_until_stable(spark, "", "unused")
+
+
 def test_staging_twice_changes_nothing(spark, odd):
     t = Tables(spark, odd)
     once, _ = stage_views(t.library_views, t.staged_views)
@@ -49,10 +116,10 @@ def test_prune_keeps_paired_out_of_scope_and_local_only_rows(spark):
         "id bigint, account_id bigint, library_section_id int, metadata_type int")
     pairs = spark.createDataFrame([(1, 100)], "local_id bigint, remote_id bigint")
     accounts = spark.createDataFrame([(1,)], "account_id bigint")
-    kept, deleted = repair.split_prune_views(views, pairs, accounts)
+    marked = repair.mark_doomed(views, pairs, accounts)
     # Paired play stays; type-10 play in section 1 goes; section 3 and a local-only account stay.
-    assert {r.id for r in kept.collect()} == {1, 3, 4}
-    assert {r.id for r in deleted.collect()} == {2}
+    assert {r.id for r in marked.filter("NOT doomed").collect()} == {1, 3, 4}
+    assert {r.id for r in marked.filter("doomed").collect()} == {2}
 
 
 def test_rollup_refresh_rules(spark):

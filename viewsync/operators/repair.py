@@ -38,18 +38,14 @@ def _account_marker(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id").distinct().withColumn("_prunable", F.lit(True))
 
 
-def split_prune_views(views: DataFrame, pairs: DataFrame, accounts: DataFrame,
-                      sections=RECONCILED_SECTIONS) -> tuple[DataFrame, DataFrame]:
-    """(kept, deleted): unpaired plays of prunable accounts in the reconciled sections go."""
+def mark_doomed(views: DataFrame, pairs: DataFrame, accounts: DataFrame, sections=RECONCILED_SECTIONS) -> DataFrame:
+    """``views`` with ``doomed``: unpaired plays of prunable accounts in the reconciled sections go."""
     marked = (views.join(_account_marker(accounts), "account_id", "left")
               .join(_paired_marker(pairs), "id", "left"))
     doomed = (F.coalesce(F.col("_prunable"), F.lit(False))
               & F.col("library_section_id").isin(*sections)
               & ~F.coalesce(F.col("_paired"), F.lit(False)))
-    marked = marked.withColumn("_doomed", doomed)
-    cols = [c for c in views.columns]
-    return (marked.filter(~F.col("_doomed")).select(*cols),
-            marked.filter(F.col("_doomed")).select(*cols))
+    return marked.select(*views.columns, doomed.alias("doomed"))
 
 
 def prune_staged(staged: DataFrame, pairs: DataFrame) -> DataFrame:

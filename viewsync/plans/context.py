@@ -184,8 +184,9 @@ class Pass:
 
     @cached_property
     def _pruned(self) -> tuple[DataFrame, DataFrame]:
-        return repair.split_prune_views(self.corrected_views, self.all_pairs, self.remote_accounts,
-                                        self.config.sections)
+        marked = self.store.get_or_put("marked_views", lambda: repair.mark_doomed(
+            self.corrected_views, self.all_pairs, self.remote_accounts, self.config.sections))
+        return marked.filter("NOT doomed").drop("doomed"), marked.filter("doomed").drop("doomed")
 
     @property
     def pruned_views(self) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from viewsync.config import DEFAULT_RUN_TS, DEFAULT_TZ, ReconcileConfig
 from viewsync.functions import parse_guid as guid_parts
 from viewsync.functions import to_local_time as wall_clock
-from viewsync.functions import instant_seconds, time_diff
+from viewsync.functions import instant_seconds, ntz_literal, time_diff
 from viewsync.functions import parse_watched_at as parse_text
 from viewsync.operators import backfill, linking, pairing, repair
 from viewsync.plans.context import Pass
-from viewsync.schemas import REMOTE_EPISODE_COLUMNS, REMOTE_MOVIE_COLUMNS
+from viewsync.schemas import REMOTE_EPISODE_COLUMNS, REMOTE_MOVIE_COLUMNS, VIEW_COLUMNS
 from viewsync.session import scratch_path
 from viewsync.sources import local, pages, remote
-from viewsync.sources.sinks import write_snapshot
+from viewsync.sources.sinks import StepStore, read_latest, write_snapshot
 from viewsync.sources.tables import Tables
 
 
@@ -31,6 +31,25 @@ def _pass(spark, root, **cfg) -> Pass:
     return Pass(spark, root, ReconcileConfig(**cfg) if cfg else None)
 
 
+def _stored(table: DataFrame, table_dir: str | None, name: str) -> DataFrame:
+    """``table`` as the next snapshot under ``table_dir``, read back from there."""
+    spark = table.sparkSession
+    return spark.read.parquet(write_snapshot(table, table_dir or scratch_path(spark, name)))
+
+
+def _ingest(spark: SparkSession, root: str, kind: str, run_ts: dt.datetime, table_dir: str | None) -> DataFrame:
+    """Land the plays of one kind into the table under ``table_dir``, whose stored rows stay as they are."""
+    flatten, land, history = {"movies": (remote.flatten_movies, remote.land_movies, "movie_history"),
+                              "episodes": (remote.flatten_episodes, remote.land_episodes, "episode_history")}[kind]
+    table_dir = table_dir or scratch_path(spark, f"remote_{kind}")
+    t = Tables(spark, root)
+    plays = pages.decode_pages(t.history_pages).plays
+    landed = _stored(land(t.read(history), plays, run_ts, read_latest(spark, table_dir)), table_dir, kind)
+    delivered = flatten(t.read(history)).unionByName(flatten(plays.filter(F.col("kind") == kind)))
+    write_snapshot(remote.unreadable_watched_at(delivered), f"{table_dir}/unreadable")
+    return landed
+
+
 # ---- ingest --------------------------------------------------------------------------------
 
 def parse_history_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -48,20 +67,20 @@ def history_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
         "page_id", F.col("position").cast("int"), "account_id", "kind", "reason"))
 
 
-def ingest_remote_movies(spark: SparkSession, root: str,
-                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The remote movie table landed from history rows and movie pages."""
-    t = Tables(spark, root)
-    plays = pages.decode_pages(t.history_pages).plays
-    return remote.land_movies(t.movie_history, plays, run_ts).select(*REMOTE_MOVIE_COLUMNS)
+def ingest_remote_movies(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                         table_dir: str | None = None) -> DataFrame:
+    """The remote movie table with the plays that history rows and movie pages deliver.
 
+    It is written as the next snapshot under ``table_dir``; only plays absent from the one before are added.
+    ``unreadable`` beside it counts, per account, the deliveries whose time can't be read.
+    """
+    return _ingest(spark, root, "movies", run_ts, table_dir).select(*REMOTE_MOVIE_COLUMNS)
 
-def ingest_remote_episodes(spark: SparkSession, root: str,
-                           run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The remote episode table landed from history rows and episode pages."""
-    t = Tables(spark, root)
-    plays = pages.decode_pages(t.history_pages).plays
-    return remote.land_episodes(t.episode_history, plays, run_ts).select(*REMOTE_EPISODE_COLUMNS)
+
+def ingest_remote_episodes(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                           table_dir: str | None = None) -> DataFrame:
+    """The remote episode table with what history rows and episode pages deliver, stored like the movie table."""
+    return _ingest(spark, root, "episodes", run_ts, table_dir).select(*REMOTE_EPISODE_COLUMNS)
 
 
 def parse_watched_at(spark: SparkSession, root: str) -> DataFrame:
@@ -87,14 +106,13 @@ def merge_remote_batch(spark: SparkSession, root: str,
     batch = t.movie_history.filter(received >= cut)
     existing = remote.land_movies(before, None, cutoff)
     merged = remote.land_movies(batch, None, run_ts, existing=existing)
-    stored = spark.read.parquet(write_snapshot(merged, table_dir or scratch_path(spark, "remote_movies")))
-    return stored.select("id", "account_id", "title", "watched_at", "date_added")
+    return _stored(merged, table_dir, "remote_movies").select("id", "account_id", "title", "watched_at", "date_added")
 
 
-def stage_local_views(spark: SparkSession, root: str) -> DataFrame:
-    """The next staged table: stored rows plus in-scope plays not staged yet."""
+def stage_local_views(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The next staged table, written under ``table_dir``: stored rows plus in-scope plays not staged yet."""
     t = Tables(spark, root)
-    return local.stage_views(t.library_views, t.staged_views)[0]
+    return _stored(local.stage_views(t.library_views, t.staged_views)[0], table_dir, "staged_views")
 
 
 # ---- functions over plays ------------------------------------------------------------------
@@ -176,15 +194,27 @@ def tmdb_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- pairing -------------------------------------------------------------------------------
 
-def pair_exact(spark: SparkSession, root: str) -> DataFrame:
-    """Candidates whose times agree to the second, paired one-to-one."""
-    return _pass(spark, root).exact_pairs
+def _pair(spark: SparkSession, root: str, pairs: str, run_dir: str | None, table_dir: str | None) -> DataFrame:
+    """The new pairs, appended to the stored ones in the next snapshot of the pairs table."""
+    p = Pass(spark, root, store=StepStore(spark, run_dir or scratch_path(spark, "pass")))
+    new = getattr(p, pairs)
+    added = new.select("remote_id", "local_id", "account_id", ntz_literal(p.config.run_ts).alias("date_added"))
+    _stored(p.prior_pairs.select(*added.columns).unionByName(added), table_dir, "pairs")
+    return new
 
 
-def pair_greedy(spark: SparkSession, root: str) -> DataFrame:
-    """The full one-to-one pairing: exact first, then nearest time in candidate order."""
-    return _pass(spark, root).new_pairs.select("account_id", "local_id", "remote_id", "time_diff",
-                                               "exact")
+def pair_exact(spark: SparkSession, root: str, run_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """Plays whose times agree to the second, paired one-to-one and appended to the table under ``table_dir``."""
+    return _pair(spark, root, "exact_pairs", run_dir, table_dir)
+
+
+def pair_greedy(spark: SparkSession, root: str, run_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """The full one-to-one pairing: equal times first, then the nearest ones, title by title.
+
+    A stopped call given the same ``run_dir`` goes on from its finished steps. New pairs are appended to the
+    pairs table under ``table_dir``.
+    """
+    return _pair(spark, root, "new_pairs", run_dir, table_dir).select("account_id", "local_id", "remote_id", "time_diff", "exact")
 
 
 def open_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -205,15 +235,15 @@ def time_corrections(spark: SparkSession, root: str) -> DataFrame:
     return _pass(spark, root).corrections
 
 
-def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """The local play log with corrected times."""
-    return _pass(spark, root).corrected_views
+def apply_corrections(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The local play log with corrected times, written under ``table_dir``."""
+    return _stored(_pass(spark, root).corrected_views, table_dir, "library_views")
 
 
-def prune_views(spark: SparkSession, root: str) -> DataFrame:
+def prune_views(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """The corrected local log minus unpaired plays of prunable accounts in reconciled sections."""
-    return _pass(spark, root).pruned_views.select("id", "account_id", "guid", "metadata_type",
-                                                  "library_section_id", "title", "viewed_at")
+    return _stored(_pass(spark, root).pruned_views, table_dir, "library_views").select(
+        "id", "account_id", "guid", "metadata_type", "library_section_id", "title", "viewed_at")
 
 
 def pruned_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -221,14 +251,15 @@ def pruned_plays(spark: SparkSession, root: str) -> DataFrame:
     return _pass(spark, root).deleted_views
 
 
-def prune_staged(spark: SparkSession, root: str) -> DataFrame:
-    """The corrected staged copy restricted to paired plays."""
-    return _pass(spark, root).pruned_staged.select("id", "account_id", "guid", "viewed_at")
+def prune_staged(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The corrected staged copy restricted to paired plays, written under ``table_dir``."""
+    return _stored(_pass(spark, root).pruned_staged, table_dir, "staged_views").select("id", "account_id", "guid", "viewed_at")
 
 
-def prune_item_settings(spark: SparkSession, root: str) -> DataFrame:
-    return _pass(spark, root).pruned_settings.select("id", "account_id", "guid", "view_count",
-                                                     "last_viewed_at")
+def prune_item_settings(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The rollups whose item still has plays after pruning, written under ``table_dir``."""
+    return _stored(_pass(spark, root).pruned_settings, table_dir, "item_settings").select(
+        "id", "account_id", "guid", "view_count", "last_viewed_at")
 
 
 def last_viewed(spark: SparkSession, root: str) -> DataFrame:
@@ -239,15 +270,17 @@ def view_counts(spark: SparkSession, root: str) -> DataFrame:
     return repair.view_counts(Tables(spark, root).library_views)
 
 
-def refresh_last_viewed(spark: SparkSession, root: str) -> DataFrame:
+def refresh_last_viewed(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The kept rollups with the last play times of the pruned log, written under ``table_dir``."""
     p = _pass(spark, root)
-    return repair.refresh_last_viewed(p.pruned_settings, p.pruned_views).select(
+    return _stored(repair.refresh_last_viewed(p.pruned_settings, p.pruned_views), table_dir, "item_settings").select(
         "id", "account_id", "guid", "last_viewed_at")
 
 
-def refresh_view_count(spark: SparkSession, root: str) -> DataFrame:
+def refresh_view_count(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The kept rollups with the play counts of the pruned log, written under ``table_dir``."""
     p = _pass(spark, root)
-    return repair.refresh_view_count(p.pruned_settings, p.pruned_views).select(
+    return _stored(repair.refresh_view_count(p.pruned_settings, p.pruned_views), table_dir, "item_settings").select(
         "id", "account_id", "guid", "view_count")
 
 
@@ -289,6 +322,9 @@ def catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
         "account_id", "remote_id", "primary_key", "tmdb_key", "watched_at")
 
 
-def backfill_views(spark: SparkSession, root: str,
-                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return _pass(spark, root, run_ts=run_ts).backfilled
+def backfill_views(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                   table_dir: str | None = None) -> DataFrame:
+    """One new local play per catalog match; the play log with them is written under ``table_dir``."""
+    p = _pass(spark, root, run_ts=run_ts)
+    _stored(p.tables.library_views.select(*VIEW_COLUMNS).unionByName(backfill.as_view_rows(p.backfilled)), table_dir, "library_views")
+    return p.backfilled
