@@ -79,7 +79,16 @@ def pair_plays(local: DataFrame, remote: DataFrame, pairs: DataFrame, store: Ste
     remote = remote.select(key, name, F.lit(REMOTE).alias("side"), F.lower("web_id").alias("web_id"), "season", "episode",
                            wall_seconds("remote_time").alias("time"), F.col("remote_id").alias("id"))
     plays = (local.unionByName(remote).join(titles, "key", "left").withColumn("title", F.coalesce("title", "key"))
-             .select("title", "side", "name.*", "web_id", "season", "episode", "time", "id"))
+             .select("title", "name.*", "side", "web_id", "season", "episode", "time", "id"))
+    return store.get_or_put("pairs", lambda: walk_titles(plays, exact_only)).withColumn("exact", F.col("time_diff") == 0)
+
+
+def walk_titles(plays: DataFrame, exact_only: bool = False) -> DataFrame:
+    """Walk the plays of each ``title``: ``account_id, local_id, remote_id, time_diff`` of the accepted pairs.
+
+    Plays that can pair are equal in ``account_id``, ``agent`` and ``join_key``. A title is read once, in order.
+    """
+    columns = ["title", "side", "account_id", "agent", "join_key", "web_id", "season", "episode", "time", "id"]
 
     def walk(batches):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -99,9 +108,8 @@ def pair_plays(local: DataFrame, remote: DataFrame, pairs: DataFrame, store: Ste
                 found = []
         yield _pair_batch(found)
 
-    found = (plays.repartition("title").sortWithinPartitions("title")
-             .mapInArrow(walk, "account_id long, local_id long, remote_id long, time_diff long"))
-    return store.get_or_put("pairs", lambda: found).withColumn("exact", F.col("time_diff") == 0)
+    return (plays.select(columns).repartition("title").sortWithinPartitions("title")
+            .mapInArrow(walk, "account_id long, local_id long, remote_id long, time_diff long"))
 
 
 def _pair_batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import groupby
 from operator import itemgetter
 
 LOCAL, REMOTE = 0, 1
@@ -34,12 +35,17 @@ def _pair_exact(keys: list[dict], taken: tuple[set, set]) -> Iterator[tuple[int,
             at_time[number, time].append(play)
     for ids in at_time.values():
         ids.sort(reverse=True)
-    for play, number, time in sorted((p, k, t) for k, plays in enumerate(keys) for t, p in plays[LOCAL]):
-        ids = at_time.get((number, time), ())
-        while ids and ids[-1] in taken[REMOTE]:
-            ids.pop()
-        if ids and play not in taken[LOCAL]:
-            yield play, ids[-1], 0
+    local = sorted((play, number, time) for number, plays in enumerate(keys) for time, play in plays[LOCAL])
+    for play, listed in groupby(local, itemgetter(0)):
+        least = None
+        for _, number, time in listed:
+            ids = at_time.get((number, time), ())
+            while ids and ids[-1] in taken[REMOTE]:
+                ids.pop()
+            if ids and (least is None or ids[-1] < least):
+                least = ids[-1]
+        if least is not None and play not in taken[LOCAL]:
+            yield play, least, 0
 
 
 def _pair_nearest(keys: list[dict], taken: tuple[set, set]) -> Iterator[tuple[int, int, int]]:
@@ -94,8 +100,8 @@ def _pair_nearest(keys: list[dict], taken: tuple[set, set]) -> Iterator[tuple[in
 def pair_title(plays: Iterable[tuple], exact_only: bool = False) -> Iterator[tuple[int, int, int]]:
     """The pairs ``(local_id, remote_id, remote - local time)`` of one title's plays, one-to-one.
 
-    A play is ``(side, key, order, time, id)``. Local and remote plays of equal ``key`` can pair; a remote
-    play is listed for every key that names it. Equal times come first, then the nearest ones, in both cases
+    A play is ``(side, key, order, time, id)``. Local and remote plays of equal ``key`` can pair; a play is
+    listed for every key that names it, and no two share more than one. Equal times come first, then the nearest ones, in both cases
     by the ``order`` of their key, and ties by local and remote id. No play pairs twice.
     """
     keys: dict = {}
