@@ -25,6 +25,8 @@ _FULL_WORDS = 6
 _LEAST_WORDS = 3
 #: How many times as often as by chance a template must recur.
 _ABOVE_CHANCE = 10
+#: Least share of a template's texts that must differ in their other lines; versions of one text don't.
+_DIFFERENT = 0.2
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -54,6 +56,17 @@ def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return texts, numbers, leaf.view(np.int64), line.view(np.int64), kept, np.concatenate([[0], np.cumsum(count)])
 
 
+def other_lines(owners: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each line the least hash among the other lines of its text, or 0; versions of a text mostly agree in it."""
+    order = np.lexsort((lines, owners))
+    kept = order[np.append(True, (np.diff(owners[order]) != 0) | (np.diff(lines[order]) != 0))] if len(order) else order
+    own, first = np.unique(owners[kept], return_index=True)
+    least, counts = lines[kept[first]], np.diff(np.append(first, len(kept)))
+    second = np.where(counts > 1, lines[kept[np.minimum(first + 1, len(kept) - 1)]], 0) if len(kept) else least
+    text = np.searchsorted(own, owners)
+    return np.where(lines == least[text], second[text], least[text])
+
+
 def find_templates(lines: DataFrame, min_texts: int) -> DataFrame:
     """The template of each distinct line: ``_line``, ``template``, ``fixed`` words and their ``chance``.
 
@@ -65,7 +78,8 @@ def find_templates(lines: DataFrame, min_texts: int) -> DataFrame:
     at_place = words.groupBy("leaf", "pos", "word").agg(F.sum("n").alias("here"))
     overall = at_place.groupBy(F.col("word").alias("_word")).agg(F.sum("here").alias("everywhere"))
     sizes = distinct.agg(F.sum("n").alias("n_lines"), F.sum(F.col("n") * F.size("words")).alias("n_words")).first()
-    rated = at_place.join(overall, F.col("word") == F.col("_word")).select("leaf", "pos", "word", "here", "everywhere")
+    # Behind the leading words, a word that too few lines have in its place is never fixed, so it needs no rating.
+    rated = at_place.filter((F.col("pos") < _DEPTH) | (F.col("here") >= min_texts)).join(overall, F.col("word") == F.col("_word")).select("leaf", "pos", "word", "here", "everywhere")
     found = (words.join(rated, ["leaf", "pos", "word"]).groupBy("leaf", "line_key")
              .agg(F.sort_array(F.collect_list(F.struct("pos", "word", "here", "everywhere"))).alias("w")))
     most = F.array_max(F.transform(F.filter("w", lambda x: x.pos >= _DEPTH), lambda x: x.here))
@@ -84,7 +98,8 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Templates with few fixed words need more texts, and common words more than chance would bring together.
 
     Returns, per row of ``docs``, ``doc_id``, ``n_lines``, ``n_dropped`` and ``text``, what is left. Exact copies
-    of a text count once. Lines without a word stay. Null texts are empty and have no lines.
+    of a text count once, and lines that mostly recur in versions of one text stay. Lines without a word stay.
+    Null texts are empty and have no lines.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "line_templates")
     kind = docs.schema[id_col].dataType.simpleString()
@@ -97,10 +112,10 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 owners, numbers, leaves, lines, found, ends = line_words(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + owners)), pa.array(numbers, pa.int32()), pa.array(leaves),
-                     pa.array(lines), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int32)))],
-                    ["text_key", "line", "leaf", "line_key", "words"])
+                     pa.array(lines), pa.array(other_lines(owners, lines)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int32)))],
+                    ["text_key", "line", "leaf", "line_key", "others", "words"])
 
-    (texts.select("text_key", "text").mapInArrow(parse, "text_key long, line int, leaf long, line_key long, words array<int>")
+    (texts.select("text_key", "text").mapInArrow(parse, "text_key long, line int, leaf long, line_key long, others long, words array<int>")
      .write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines")
     often = lines.groupBy(F.col("leaf").alias("_leaf")).agg(F.count("*").alias("n")).filter(F.col("n") >= min_texts)
@@ -108,14 +123,15 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines.join(spark.read.parquet(f"{folder}/often"), F.col("leaf") == F.col("_leaf"), "left_semi").write.parquet(f"{folder}/shared")
     lines = spark.read.parquet(f"{folder}/shared").dropDuplicates(["text_key", "line"])
     find_templates(lines.dropDuplicates(["text_key", "line_key"]), min_texts).write.parquet(f"{folder}/templates")
-    hits = lines.select("text_key", "line", "line_key").join(
+    hits = lines.select("text_key", "line", "line_key", "others").join(
         spark.read.parquet(f"{folder}/templates"), F.col("line_key") == F.col("_line"))
-    (hits.groupBy("template", "text_key").agg(F.collect_set("line").alias("lines"), F.max("fixed").alias("fixed"),
-                                              F.max("chance").alias("chance")).write.parquet(f"{folder}/hits"))
+    (hits.groupBy("template", "text_key").agg(F.collect_set("line").alias("lines"), F.max("fixed").alias("fixed"), F.max("chance").alias("chance"),
+                                              F.min("others").alias("others")).write.parquet(f"{folder}/hits"))
     hits = spark.read.parquet(f"{folder}/hits")
-    recurring = hits.groupBy(F.col("template").alias("_template")).agg(
-        F.count("*").alias("n"), F.max("fixed").alias("fixed"), F.max("chance").alias("chance"))
-    recurring = recurring.filter((F.col("n") >= min_texts) & (F.col("n") * F.col("fixed") >= min_texts * _FULL_WORDS)
+    alike = hits.groupBy("template", "others").agg(F.count("*").alias("n"), F.max("fixed").alias("fixed"), F.max("chance").alias("chance"))
+    recurring = alike.groupBy(F.col("template").alias("_template")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("different"), F.max("fixed").alias("fixed"), F.max("chance").alias("chance"))
+    recurring = recurring.filter((F.col("different") >= F.greatest(F.lit(min_texts), F.col("n") * _DIFFERENT)) & (F.col("n") * F.col("fixed") >= min_texts * _FULL_WORDS)
                                  & (F.col("n") >= F.col("chance") * _ABOVE_CHANCE))
     recurring.select("_template").write.parquet(f"{folder}/recurring")
     (hits.join(spark.read.parquet(f"{folder}/recurring"), F.col("template") == F.col("_template"))
