@@ -64,7 +64,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     return repeated_spans.cut_repeats(_documents(spark, root)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def template_lines(spark: SparkSession, root: str) -> DataFrame:
