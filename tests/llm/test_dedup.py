@@ -52,6 +52,12 @@ def test_directory_splits_only_overfull_buckets(spark):
     assert slots.agg({"bits": "min"}).first()[0] == 1 and slots.select("bucket").distinct().count() >= 5
 
 
+def test_full_last_level_keeps_its_entries(spark):
+    same = spark.range(300).selectExpr("id % 4 key")
+    slots, depth = directory(same, 10)
+    assert depth == 60 and slots.count() == 1 and slots.first().bits == 60
+
+
 def shingles(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()

@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 
 from viewsync.llm.automaton import compile_rules
-from viewsync.llm.secret_scan import BASE_RULES, MORE_RULES, find_spans, scan
+from viewsync.llm.secret_scan import BASE_RULES, MORE_RULES, Rule, find_spans, scan
 from viewsync.llm.text_batches import text_slices
 
 PATTERNS = [
@@ -35,6 +35,13 @@ def test_spans_equal_regular_expressions():
     assert sum(map(bool, found)) > 500
 
 
+def test_every_one_of_many_rules_counts():
+    # Made-up markers, one rule each.
+    rules = tuple(Rule(f"kind{k}", f"m{chr(97 + k)}:", "[0-9]", least=2) for k in range(20))
+    _, _, data, offsets = next(text_slices(pa.array([" ".join(f"m{chr(97 + k)}:123" for k in range(20))]), 1000))
+    assert [rule for _, rule, _ in find_spans(data, offsets, rules)[0]] == list(range(20))
+
+
 def test_automaton_is_minimal_and_anchored():
     machine = compile_rules([("a{2}b|cb", False)], search=False)
     assert len(machine.step) == 5  # start, after a, after aa or c, end, dead

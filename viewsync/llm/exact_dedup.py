@@ -34,7 +34,7 @@ def directory(entries: DataFrame, bucket_size: int) -> tuple[DataFrame, int]:
     """Map slots of the directory to buckets; returns ``(slot, bucket, bits)`` and the depth.
 
     ``bits`` is the bucket's own depth: a bucket takes as few leading bits as keep it
-    within ``bucket_size`` entries, and its name is those bits after a leading one.
+    within ``bucket_size`` entries, though at the last level it holds any number, and its name is those bits after a leading one.
     """
     depth = max(0, math.ceil(math.log2(max(1, entries.count()) / bucket_size)))
     while depth < 60:
@@ -45,7 +45,7 @@ def directory(entries: DataFrame, bucket_size: int) -> tuple[DataFrame, int]:
     levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("bits"))
     prefix = F.expr(f"shiftrightunsigned(slot, {depth} - bits)")
     filled = (levels.groupBy(prefix.alias("prefix"), "bits").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") <= bucket_size).select("prefix", "bits"))
+              .filter((F.col("n") <= bucket_size) | (F.col("bits") == depth)).select("prefix", "bits"))
     fits = levels.withColumn("prefix", prefix).join(filled, ["prefix", "bits"])
     return (fits.groupBy("slot").agg(F.min("bits").alias("bits"))
             .withColumn("bucket", F.expr(f"shiftleft(1L, bits) + shiftrightunsigned(slot, {depth} - bits)"))

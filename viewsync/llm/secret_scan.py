@@ -53,6 +53,8 @@ _LANES = 4096
 @lru_cache(maxsize=4)
 def _automata(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
     """The search automaton of all rules, and for each rule one that reads its lead backwards."""
+    if len(rules) > 63:
+        raise ValueError("an automaton can tell 63 rules apart")
     both = compile_rules([(f"{r.lead}{r.body}+", r.ignore_case) for r in rules])
     return both, [compile_rules([(r.lead, r.ignore_case)], search=False, backwards=True) for r in rules]
 
@@ -63,7 +65,7 @@ def _accepting(data: np.ndarray, machine: Automaton) -> np.ndarray:
     The bytes are read once. They are cut into stretches that start behind a byte which leads
     every state back to the start, so the stretches can be read side by side.
     """
-    found = np.zeros(len(data), np.uint8)
+    found = np.zeros(len(data), np.min_scalar_type(int(machine.accepts.max())))  # a bit for each rule
     if not len(data):
         return found
     resets = np.flatnonzero((machine.step == 0).all(axis=0))
@@ -77,7 +79,7 @@ def _accepting(data: np.ndarray, machine: Automaton) -> np.ndarray:
     lengths = np.diff(np.append(starts, len(data)))
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    step, accepts = machine.step.astype(np.int32).ravel() * 256, machine.accepts.astype(np.uint8)
+    step, accepts = machine.step.astype(np.int32).ravel() * 256, machine.accepts.astype(found.dtype)
     state = np.zeros(len(starts), np.int32)
     alive = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
     for k in range(lengths[0]):
