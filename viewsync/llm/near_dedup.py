@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewsync.llm.components import connected_components
+from viewsync.llm.packed_rows import packed
 from viewsync.llm.text_batches import lower_ascii, mix, range_hashes, text_slices, words
 from viewsync.session import scratch_path
 
@@ -210,8 +211,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group, all columns kept."""
+    """``docs`` with one document of each group, all columns kept; they may have any names.
+
+    Texts without words, null ones included, all stay, as do rows that repeat a kept one.
+    """
     kept = (group_copies(docs, id_col, text_col, **options).filter("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left_semi")
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    rows = packed(docs, id=F.col(id_col), key=F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    return rows.join(kept, F.expr("id <=> kept_id and key = kept_key"), "left_semi").select("row.*")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewsync.llm.packed_rows import packed
 from viewsync.session import scratch_path
 
 
@@ -90,12 +91,11 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`plan_mix` takes it, all columns kept.
 
-    Rows that repeat id and text are taken as often as the most taken of them.
+    Rows that repeat id and text are taken as often as the most taken of them. Columns may have any names.
     """
     plan = (plan_mix(docs, id_col, text_col, **options).filter("copies > 0")
-            .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-            .agg(F.max("copies").alias("_copies")))
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
-    taken = keyed.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+            .groupBy(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key"))
+            .agg(F.max("copies").alias("copies")))
+    rows = packed(docs, id=F.col(id_col), key=F.xxhash64(text_col))
+    return (rows.join(plan, F.expr("id <=> taken_id and key = taken_key"))
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*"))
