@@ -62,16 +62,18 @@ def flatten_episodes(rows: DataFrame) -> DataFrame:
         position.alias("_position"))
 
 
-def _land(flat: DataFrame, columns: list[str], run_ts: dt.datetime,
-          existing: DataFrame | None) -> DataFrame:
+def first_deliveries(flat: DataFrame) -> DataFrame:
+    """Flat remote plays with one row per play id, the one that arrived first, and its ``watched_at``."""
     payload = [c for c in flat.columns if not c.startswith("_")]
     tie = F.xxhash64(*payload)
     first = first_per_key(flat.filter(F.col("id").isNotNull()), ["id"],
                           ["_arrival", "_src", "_page_id", "_position", tie])
-    landed = first.select(
-        *[c for c in columns if c not in ("watched_at", "date_added")],
-        parse_watched_at("watched_raw").alias("watched_at"),
-        ntz_literal(run_ts).alias("date_added")).select(*columns)
+    return first.withColumn("watched_at", parse_watched_at("watched_raw"))
+
+
+def _land(flat: DataFrame, columns: list[str], run_ts: dt.datetime,
+          existing: DataFrame | None) -> DataFrame:
+    landed = first_deliveries(flat).withColumn("date_added", ntz_literal(run_ts)).select(*columns)
     return insert_if_absent(existing, landed, ["id"])
 
 

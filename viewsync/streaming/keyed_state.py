@@ -7,9 +7,10 @@ restarted query goes on from its checkpoint.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -21,17 +22,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _BUCKETS = 256
 
 
+@contextmanager
+def state_in_rocksdb(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB; each copies the settings when it starts."""
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before)
+
+
 def start_query(stream: DataFrame, handle, checkpoint_location: str, available_now: bool):
     """Start a query that hands each batch to ``handle`` and keeps its state in RocksDB."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    conf = stream.sparkSession.conf
-    before = conf.get(_PROVIDER)
-    conf.set(_PROVIDER, _ROCKSDB)  # a query copies the settings when it starts
-    try:
+    with state_in_rocksdb(stream.sparkSession):
         return writer.start()
-    finally:
-        conf.set(_PROVIDER, before)
 
 
 class _FirstDeliveries(StatefulProcessor):
