@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from viewsync.operators.unlinked import zone_agreement
 from viewsync.plans import unlinked_jobs
 from viewsync.plans.context import Pass
 from viewsync.session import scratch_path
@@ -125,3 +126,14 @@ def test_server_zones(spark, odd, data):
         best = max(unlinked_jobs.ZONES, key=lambda z: agreeing[account, z])
         want |= {(account, z, n, agreeing[account, z], z == best and agreeing[account, z] > 0) for z in unlinked_jobs.ZONES if n}
     assert want and set(map(tuple, unlinked_jobs.infer_server_zones(spark, odd).collect())) == want
+
+
+def test_zone_clocks_are_never_broadcast(spark):
+    views = spark.createDataFrame([(1, 1, "com.plexapp.agents.imdb://tt1?lang=en", dt.datetime(2024, 1, 1, 7))],
+                                  "id long, account_id long, guid string, viewed_at timestamp_ntz")
+    aliases = spark.createDataFrame([(1, "imdb:", "tt1", dt.datetime(2024, 1, 1, 12))],
+                                    "account_id long, agent string, join_key string, watched_at timestamp_ntz")
+    found = zone_agreement(views, aliases, ("UTC", "America/New_York"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin \[[^]]*join_key", plan)
+    assert set(map(tuple, found.collect())) == {(1, "UTC", 1, 0, False), (1, "America/New_York", 1, 1, True)}

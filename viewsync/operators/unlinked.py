@@ -99,10 +99,12 @@ def zone_agreement(scoped: DataFrame, aliases: DataFrame, zones: tuple[str, ...]
     """
     local = local_plays(scoped).filter("local_time IS NOT NULL")
     remote = aliases.filter("watched_at IS NOT NULL").select(*LINK, "watched_at").distinct()
-    linked = local.join(remote.select(*LINK).distinct(), LINK, "left_semi")
+    # One row per play and zone is many times what the planner expects of the stored table, so none of this is broadcast.
+    linked = local.join(remote.select(*LINK).distinct().hint("merge"), LINK, "left_semi")
     clocks = F.array(*[F.struct(F.lit(n).alias("place"), to_local_time("watched_at", zone).alias("local_time")) for n, zone in enumerate(zones)])
-    walls = remote.select(*LINK, F.inline(clocks)).distinct()
-    agreeing = (linked.join(walls, [*LINK, "local_time"]).select("account_id", "local_id", "place").distinct()
+    watched = remote.join(local.select(*LINK).distinct().hint("merge"), LINK, "left_semi")
+    walls = watched.select(*LINK, F.inline(clocks))
+    agreeing = (linked.join(walls.hint("merge"), [*LINK, "local_time"]).select("account_id", "local_id", "place").distinct()
                 .groupBy("account_id", "place").agg(F.count("*").alias("agreeing")))
     listed = F.array(*[F.struct(F.lit(n).alias("place"), F.lit(zone).alias("zone")) for n, zone in enumerate(zones)])
     counts = (linked.groupBy("account_id").agg(F.count("*").alias("plays")).select("account_id", "plays", F.inline(listed))
