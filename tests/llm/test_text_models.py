@@ -7,6 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from viewsync.llm import jobs
@@ -33,6 +34,17 @@ def test_scores_rank_held_out_documents(spark, data_root):
     assert len(rows) > 80 and (rows.predicted == rows.quality).mean() > 0.95
 
 
+def test_classifier_learns_from_every_label(spark):
+    # Texts made up for the test; the few bad ones come last by the hash of their id.
+    ids = spark.range(33_000).withColumnRenamed("id", "doc_id").filter(~held_out(F.col("doc_id")))
+    order = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id")).collect()]
+    assert len(order) > 21_000
+    bad = set(order[21_000:])
+    docs = spark.createDataFrame([(i, "# $ # $ %" if i in bad else "some plain words") for i in order], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in order], "doc_id long, quality int")
+    assert {r.doc_id for r in score_texts(docs, train(docs, labels)).filter("predicted = 0").collect()} == bad
+
+
 def test_classifier_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (None, "")], "doc_id long, text string")
     none = spark.createDataFrame([(1, None)], "doc_id long, quality int")
