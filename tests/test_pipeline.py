@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +14,10 @@ from viewsync import schemas
 
 from viewsync.operators import repair
 from viewsync.plans import pipeline_jobs, reconcile_jobs
+from viewsync.plans.context import Pass
 from viewsync.plans.pipeline import reconcile, table_fingerprints
 from viewsync.session import scratch_path
+from viewsync.sources import remote
 from viewsync.sources.local import stage_views
 from viewsync.sources.sinks import insert_if_absent
 from viewsync.sources.tables import Tables
@@ -151,3 +156,25 @@ def test_scan_reads_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<id:bigint,account_id:bigint,guid:string>" in plan
     views = Tables(spark, tiny).library_views.filter(F.col("library_section_id") == 1).select("id")
     assert "PushedFilters: [IsNotNull(library_section_id), EqualTo(library_section_id,1)]" in _plan(views)
+
+
+def _shuffles_with(df, column: str) -> int:
+    """How many shuffles of the plan carry ``column``."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\]]*\b{column}#", plan.getvalue()))
+
+
+def test_pruning_shuffles_whole_plays_once(spark, tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert _shuffles_with(Pass(spark, tiny).marked_views, "grandparent_title") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_landing_shuffles_only_what_is_used(spark, tiny):
+    plays = remote.land_episodes(Tables(spark, tiny).episode_history).select("id", "show_tvdb", "watched_at")
+    assert _shuffles_with(plays, "show_tvdb") == 1
+    assert _shuffles_with(plays, "episode_title") == _shuffles_with(plays, "watched_raw") == 0
