@@ -152,6 +152,13 @@ def test_open_candidates_are_counted_from_plays(spark):
     assert [tuple(r) for r in pairing.count_open(local, remote, prior).collect()] == [(1, 4)]
 
 
+def test_paired_plays_leave_before_plays_are_combined(spark):
+    local, remote, prior = frames(spark, [imdb(1, 0), imdb(2, 5), imdb(3, None), tmdb(4, 1)],
+                                  movie(1, 3) + movie(2, 9) + movie(3, None) + movie(4, 2), [(1, 1, 4)])
+    found = pairing.open_candidates(local, remote, prior)
+    assert {(r.local_id, r.remote_id, r.time_diff) for r in found.collect()} == {(2, 1, -2), (2, 2, 4), (4, 1, 2), (4, 2, 8)}
+
+
 def test_rank_within_spans_partitions(spark):
     # One group far larger than a partition, plus NULL and small groups.
     rows = [(1, i % 97, i) for i in range(3000)] + [(None, 5, 1), (None, 1, 2), (2, 0, 3)]
