@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewsync.config import GUID_PREFIX_LENGTH, LINKABLE_AGENTS
 from viewsync.functions import guid_agent, guid_key, join_parts
 from viewsync.operators.ranking import lower_median
+from viewsync.sources.sinks import StepStore
 
 
 def device_offsets(pairs_with_device: DataFrame) -> DataFrame:
@@ -32,16 +33,24 @@ def predict_remote_times(unpaired: DataFrame, offsets: DataFrame) -> DataFrame:
                     .alias("predicted_time"))
 
 
-def candidate_features(candidates: DataFrame) -> DataFrame:
-    """Per candidate: distance features relative to the other candidates of its local play."""
+def count_rivals(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per candidate: how many candidates its two plays have, their least distances, and whether it became a pair."""
     c = candidates.filter(F.col("time_diff").isNotNull()).withColumn("_abs", F.abs("time_diff"))
     per_local = c.groupBy("local_id").agg(F.count("*").alias("_n_local"),
                                           F.min("_abs").alias("_best_local"))
     per_remote = c.groupBy("remote_id").agg(F.count("*").alias("_n_remote"),
                                             F.min("_abs").alias("_best_remote"))
-    j = c.join(per_local, "local_id").join(per_remote, "remote_id")
-    return j.select(
-        "account_id", "local_id", "remote_id", "time_diff",
+    accepted = pairs.select(F.col("remote_id").alias("_remote"), F.col("local_id").alias("_local"))
+    # Matched by remote id, by which the rows are dealt out already; the difference keeps the other id out of the shuffle's key.
+    is_pair = (F.col("remote_id") == F.col("_remote")) & (F.col("local_id") - F.col("_local") == 0)
+    return (c.join(per_local, "local_id").join(per_remote, "remote_id").join(accepted, is_pair, "left")
+            .withColumn("label", F.col("_remote").isNotNull().cast("double")).drop("_remote", "_local", "_abs"))
+
+
+def candidate_features(counted: DataFrame) -> DataFrame:
+    """Per candidate: distance features relative to the other candidates of its two plays."""
+    return counted.withColumn("_abs", F.abs("time_diff")).select(
+        "account_id", "local_id", "remote_id", "time_diff", "label",
         F.log1p("_abs").alias("log_distance"),
         (F.col("_abs") == 0).cast("double").alias("exact"),
         ((F.col("_abs") % 3600 == 0) & (F.col("_abs") > 0)).cast("double").alias("whole_hours"),
@@ -55,25 +64,25 @@ FEATURES = ["log_distance", "exact", "whole_hours", "gap_to_best_local", "gap_to
             "log_local_candidates", "log_remote_candidates"]
 
 
-def train_match_scorer(candidates: DataFrame, pairs: DataFrame, holdout_share: float = 0.2):
+def train_match_scorer(candidates: DataFrame, pairs: DataFrame, holdout_share: float = 0.2,
+                       store: StepStore | None = None):
     """Logistic regression on candidate features; label = the candidate became a pair.
 
     Splits by a hash of the local id so a play's candidates stay on one side.
     Returns ``(scored, metrics)``: every candidate with its score and split, and
-    held-out accuracy and area under ROC.
+    held-out accuracy and area under ROC. With a ``store``, candidates are compared once and kept there.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    feats = candidate_features(candidates)
-    label = pairs.select("local_id", "remote_id", F.lit(1.0).alias("_pos"))
-    data = (feats.join(label, ["local_id", "remote_id"], "left")
-            .withColumn("label", F.coalesce("_pos", F.lit(0.0))).drop("_pos")
-            .withColumn("split", F.when(F.pmod(F.xxhash64("local_id"), F.lit(100))
-                                        < int(holdout_share * 100), F.lit("test"))
-                        .otherwise(F.lit("train"))))
+    counted = count_rivals(candidates, pairs)
+    if store is not None:
+        counted = store.get_or_put("rivals", lambda rows=counted: rows)
+    data = candidate_features(counted).withColumn(
+        "split", F.when(F.pmod(F.xxhash64("local_id"), F.lit(100)) < int(holdout_share * 100), F.lit("test"))
+        .otherwise(F.lit("train")))
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                              LogisticRegression(maxIter=50, regParam=0.01)]).fit(
         data.filter(F.col("split") == "train"))

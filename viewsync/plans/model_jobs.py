@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewsync.config import LINKABLE_AGENTS
 from viewsync.functions import guid_agent
-from viewsync.operators import models
+from viewsync.operators import models, pairing
 from viewsync.plans.context import Pass
 
 
@@ -23,8 +23,10 @@ def device_offset_model(spark: SparkSession, root: str) -> DataFrame:
 
 def match_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Every timed candidate scored by a model trained on accepted and rejected candidates."""
-    p = Pass(spark, root)
-    scored, metrics = models.train_match_scorer(p.candidates, p.all_pairs)
+    p = Pass(spark, root, keys_only=True)
+    candidates = p.store.get_or_put("timed_candidates", lambda: pairing.timed_candidates(p.local_plays, p.linked_plays).select(
+        "account_id", "local_id", "remote_id", "time_diff"))
+    scored, metrics = models.train_match_scorer(candidates, p.all_pairs, store=p.store)
     return scored.withColumn("heldout_auc", F.lit(metrics["heldout_auc"])).withColumn(
         "heldout_accuracy", F.lit(metrics["heldout_accuracy"]))
 
