@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from viewsync.operators import pairing
+from viewsync.operators import linking, pairing
 from viewsync.operators.graph import connected_components
 from viewsync.operators.ranking import lower_median, top_k_per_group
 from viewsync.operators.title_walk import LOCAL, REMOTE, pair_title
@@ -210,3 +210,12 @@ def test_only_keys_with_local_plays_are_searched_for_titles(spark):
         pairs = pairing.pair_plays(plays, remote, spark.createDataFrame([], PAIR_SCHEMA), store)
         assert [(r.local_id, r.remote_id) for r in pairs.collect()] == [(3, 7)]
         assert store.get("titles").count() == titles
+
+
+def test_only_titles_of_both_logs_take_part(spark):
+    local, remote, _ = frames(spark, [imdb(1, 0), imdb(2, None), (1, "imdb:", "tt8", 3, 0), (1, None, None, 4, 0), (2, "imdb:", "tt1", 5, 0)],
+                              movie(7, 3) + [(1, "imdb:", "tt9", 8, "tt9", None, None, 0)])
+    shared = linking.split_logs(linking.shared_titles(local, remote))
+    assert [side.columns for side in shared] == [local.columns, ["account_id", "agent", "join_key", "remote_id", "web_id", "season", "episode", "remote_time"]]
+    assert {(r.local_id, r.local_time) for r in shared[0].collect()} == {(1, at(0)), (2, None)}
+    assert [(r.agent, r.remote_id, r.web_id, r.remote_time) for r in shared[1].collect()] == [("imdb:", 7, "tt1", at(3))]

@@ -24,7 +24,7 @@ def device_offset_model(spark: SparkSession, root: str) -> DataFrame:
 def match_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Every timed candidate scored by a model trained on accepted and rejected candidates."""
     p = Pass(spark, root, keys_only=True)
-    candidates = p.store.get_or_put("timed_candidates", lambda: pairing.timed_candidates(p.local_plays, p.linked_plays).select(
+    candidates = p.store.get_or_put("timed_candidates", lambda: pairing.timed_candidates(*p.shared_plays).select(
         "account_id", "local_id", "remote_id", "time_diff"))
     scored, metrics = models.train_match_scorer(candidates, p.all_pairs, store=p.store)
     return scored.withColumn("heldout_auc", F.lit(metrics["heldout_auc"])).withColumn(

@@ -18,7 +18,7 @@ ZONES = ("America/New_York", "America/Chicago", "America/Denver", "America/Los_A
 
 def _rescued(p: Pass) -> DataFrame:
     return p.store.get_or_put("rescued", lambda: unlinked.pair_by_title(
-        p.staged, p.tables.library_items, p.remote_movies, p.remote_episodes, p.linked_plays, p.all_pairs, p.config.tz))
+        p.staged, p.tables.library_items, p.remote_movies, p.remote_episodes, p.shared_plays[1], p.all_pairs, p.config.tz))
 
 
 def rescue_unlinked_plays(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
