@@ -174,6 +174,17 @@ def test_pruning_shuffles_whole_plays_once(spark, tiny):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_refreshing_counts_shuffles_rollups_once(spark):
+    settings = spark.createDataFrame([(1, 1, "g", 5)], "id bigint, account_id bigint, guid string, view_count int")
+    plays = spark.createDataFrame([(1, "g")], "account_id bigint, guid string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert _shuffles_with(repair.refresh_view_count(settings, plays), "view_count") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_landing_shuffles_only_what_is_used(spark, tiny):
     plays = remote.land_episodes(Tables(spark, tiny).episode_history).select("id", "show_tvdb", "watched_at")
     assert _shuffles_with(plays, "show_tvdb") == 1
