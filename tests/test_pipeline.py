@@ -78,6 +78,13 @@ def test_run_gives_the_tables_worked_out_by_hand(spark):
     assert {r.local_id: r.time_diff for r in result["time_corrections"].collect()}.keys() >= {10, 15}
 
 
+def test_second_pass_pairs_only_the_added_plays(spark):
+    run = reconcile(spark, "", scratch_path(spark, "test-second"), tables=_worked_inputs(spark)[2])
+    local, remote = run.second.shared_plays
+    assert [r.local_id for r in local.collect()] == [15] and {r.remote_id for r in remote.collect()} == {2}
+    assert {(r.local_id, r.remote_id) for r in run.second.new_pairs.collect()} == {(15, 2)}
+
+
 def test_runs_that_alternate_are_an_error(spark, monkeypatch):
     class Run:
         tables = {name: spark.range(1) for name in pipeline_jobs.STATE_TABLES}
