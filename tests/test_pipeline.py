@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from viewsync import schemas
 
-from viewsync.operators import repair
+from viewsync.operators import linking, repair
 from viewsync.plans import pipeline_jobs, reconcile_jobs
 from viewsync.plans.context import Pass
 from viewsync.plans.pipeline import reconcile, table_fingerprints
 from viewsync.session import scratch_path
 from viewsync.sources import remote
-from viewsync.sources.local import stage_views
-from viewsync.sources.sinks import insert_if_absent
+from viewsync.sources.local import both_logs, stage_views, staged_rows
+from viewsync.sources.sinks import insert_if_absent, read_latest
 from viewsync.sources.tables import Tables
 
 
@@ -104,6 +104,28 @@ def test_staging_twice_changes_nothing(spark, odd):
     assert _prints({"s": once}) == _prints({"s": twice})
 
 
+def test_both_logs_hold_the_log_and_its_staged_copy(spark, odd):
+    t = Tables(spark, odd)
+    both = both_logs(t.library_views, t.staged_views)
+    assert _prints({"s": staged_rows(both)}) == _prints({"s": stage_views(t.library_views, t.staged_views)[0]})
+    assert _prints({"v": both.filter("in_log").select(*schemas.VIEW_COLUMNS)}) == _prints({"v": t.library_views})
+
+
+def test_corrections_reach_the_staged_copy(spark, odd, tmp_path):
+    views = reconcile_jobs.apply_corrections(spark, odd, str(tmp_path))
+    staged = read_latest(spark, f"{tmp_path}/staged")
+    times = {r.id: r.viewed_at for r in views.select("id", "viewed_at").collect()}
+    copied = {r.id: r.viewed_at for r in staged.select("id", "viewed_at").collect()}
+    fixed = {r.local_id: r.new_viewed_at for r in reconcile_jobs.time_corrections(spark, odd).collect()}
+    assert fixed and all(copied[play] == time == times.get(play, time) for play, time in fixed.items())
+
+
+def test_corrections_equal_the_candidates_of_all_pairs(spark, odd):
+    p = Pass(spark, odd)
+    joined = repair.time_corrections(linking.paired_candidates(p.all_pairs, *p.shared_plays))
+    assert p.prior_pairs.count() and sorted(p.corrections.collect()) == sorted(joined.select(*p.corrections.columns).collect())
+
+
 def test_insert_if_absent_keeps_stored_rows(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "kept")], "id bigint, v string")
     batch = spark.createDataFrame([(1, "new"), (3, "added")], "id bigint, v string")
@@ -181,6 +203,16 @@ def test_pruning_shuffles_whole_plays_once(spark, tiny):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_repairing_both_logs_shuffles_whole_plays_once(spark, tiny):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert _shuffles_with(Pass(spark, tiny).marked_logs, "grandparent_title") == 1
+        assert _shuffles_with(Pass(spark, tiny).pruned_staged, "grandparent_title") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_refreshing_counts_shuffles_rollups_once(spark):
     settings = spark.createDataFrame([(1, 1, "g", 5)], "id bigint, account_id bigint, guid string, view_count int")
     plays = spark.createDataFrame([(1, "g")], "account_id bigint, guid string")

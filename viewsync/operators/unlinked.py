@@ -36,7 +36,7 @@ def pair_by_title(staged: DataFrame, items: DataFrame, movies: DataFrame, episod
 
     def plays(table: DataFrame, side: int, time: Column, title: Column, keys: Column, numbers=(None, None)) -> DataFrame:
         season, episode = (F.lit(None).cast("int") if n is None else F.col(n).cast("int") for n in numbers)
-        named = table.select("account_id", "id", F.lit(side).alias("side"), wall_seconds(time).alias("time"), season.alias("season"),
+        named = table.select("account_id", "id", F.lit(side).alias("side"), time.alias("time"), season.alias("season"),
                              episode.alias("episode"), title.alias("agent"), F.explode(keys).alias("join_key"))
         return named.filter("agent IS NOT NULL AND time IS NOT NULL")
 
@@ -53,10 +53,9 @@ def pair_by_title(staged: DataFrame, items: DataFrame, movies: DataFrame, episod
                           .filter("season IS NOT NULL AND episode IS NOT NULL")))
     free = found.join(pairs.select(F.lit(REMOTE).alias("side"), F.col("remote_id").alias("id")), ["side", "id"], "left_anti")
     accepted = walk_titles(free.withColumn("title", F.xxhash64("account_id", "agent", "season", "episode"))
-                           .withColumn("agent", F.concat_ws("/", "agent", "season", "episode")).withColumn("web_id", F.lit("")))
-    times = staged.select(F.col("id").alias("local_id"), "viewed_at")
-    return accepted.join(times, "local_id").select(
-        "account_id", "local_id", "remote_id", "time_diff", F.timestamp_add("SECOND", F.col("time_diff"), F.date_trunc("second", "viewed_at").cast("timestamp_ntz")).alias("new_viewed_at"))
+                           .withColumn("agent", F.concat_ws("/", "agent", "season", "episode")).withColumn("web_id", F.lit(""))
+                           .withColumn("stored", F.lit(False)).withColumn("partner", F.lit(None).cast("bigint")))
+    return accepted.select("account_id", "local_id", "remote_id", "time_diff", F.col("remote_time").alias("new_viewed_at"))
 
 
 def usable_key(agent: Column, key: Column) -> Column:
