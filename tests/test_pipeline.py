@@ -126,6 +126,18 @@ def test_corrections_equal_the_candidates_of_all_pairs(spark, odd):
     assert p.prior_pairs.count() and sorted(p.corrections.collect()) == sorted(joined.select(*p.corrections.columns).collect())
 
 
+def test_later_runs_land_no_delivery_again(spark, tiny, monkeypatch):
+    class Run:
+        tables = {name: spark.range(1) for name in pipeline_jobs.STATE_TABLES}
+
+    read = []
+    monkeypatch.setattr(pipeline_jobs, "reconcile", lambda *a: read.append(a[4]) or Run)
+    found = pipeline_jobs.reconcile_until_stable(spark, tiny, "unused").collect()
+    assert {r.run for r in found} == {1, 2} and len(found) == 2 * len(pipeline_jobs.STATE_TABLES)
+    for name in ("movie_history", "episode_history", "history_pages"):
+        assert [tables.read(name).isEmpty() for tables in read] == [False, True]
+
+
 def test_insert_if_absent_keeps_stored_rows(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "kept")], "id bigint, v string")
     batch = spark.createDataFrame([(1, "new"), (3, "added")], "id bigint, v string")
